@@ -8,7 +8,9 @@ settings the jobs rely on (UTC time, duplicate JSON keys resolved last-wins) and
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +21,43 @@ REQUIRED_SQL_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Dates in documents and timestamps in tables are UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Flood shapes carry up to thousands of vertices; keep Arrow batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Arrow-batched functions are pickled by reference to their module, so executors
+    need the package.  It is zipped on the driver and shipped with ``addPyFile``,
+    Spark's standard way to distribute Python code to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="floodlake-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SQL_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 

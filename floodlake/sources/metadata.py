@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodlake.functions import json_text
 
@@ -91,3 +92,70 @@ def parsed_current_documents(listing: DataFrame) -> DataFrame:
 def object_documents(listing: DataFrame) -> DataFrame:
     """Current documents that are JSON objects (strictly or after repair)."""
     return parsed_current_documents(listing).filter(F.col("status") != "error")
+
+
+def _syntax_position(texts):
+    """Message, line and column of the first syntax error in each text (1-based)."""
+    import json as _json
+
+    import pandas as pd
+
+    messages, lines, columns = [], [], []
+    for text in texts:
+        if text is None:
+            messages.append("document text is missing")
+            lines.append(None)
+            columns.append(None)
+            continue
+        try:
+            _json.loads(text)
+        except _json.JSONDecodeError as err:
+            messages.append(f"Bad JSON: {err.msg} (line {err.lineno}, col {err.colno})")
+            lines.append(err.lineno)
+            columns.append(err.colno)
+            continue
+        except RecursionError:
+            messages.append("Bad JSON: nesting too deep")
+            lines.append(None)
+            columns.append(None)
+            continue
+        messages.append("Bad JSON: not strict JSON (a value is out of range or malformed)")
+        lines.append(None)
+        columns.append(None)
+    return pd.DataFrame(
+        {"message": messages, "line": pd.array(lines, dtype="Int32"), "column": pd.array(columns, dtype="Int32")}
+    )
+
+
+_position_udf = F.pandas_udf(
+    _syntax_position,
+    T.StructType(
+        [
+            T.StructField("message", T.StringType()),
+            T.StructField("line", T.IntegerType()),
+            T.StructField("column", T.IntegerType()),
+        ]
+    ),
+)
+
+
+def error_rows(parsed: DataFrame) -> DataFrame:
+    """The error list: ``s3_key, error_kind, message, line, column`` for failed documents.
+
+    Positions come from Python's JSON reader, run as an Arrow-batched UDF over the
+    failed rows only (the filter runs first), on the repaired text that failed.
+    """
+    failed = parsed.filter(F.col("status") == "error")
+    pos = F.when(F.col("error_kind") == "syntax", _position_udf(F.col("failed_text")))
+    not_object = F.concat(
+        F.lit("Top-level JSON value is not an object: "),
+        F.regexp_extract(F.col("failed_text"), r"^\s*(.)", 1),
+    )
+    staged = failed.select("s3_key", "error_kind", pos.alias("_pos"), not_object.alias("_no"))
+    return staged.select(
+        "s3_key",
+        "error_kind",
+        F.coalesce(F.col("_pos.message"), F.col("_no")).alias("message"),
+        F.col("_pos.line").alias("line"),
+        F.col("_pos.column").alias("column"),
+    )
