@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from floodlake.functions import geometry as G
 from floodlake.functions.simplify import simplify_parts
+from floodlake.session import spread
 
 # Simplification tolerance in Web-Mercator metres.
 TOLERANCE_M = 20.0
@@ -87,6 +88,7 @@ def simplify(shapes: DataFrame, tolerance: float = TOLERANCE_M) -> DataFrame:
     staged = shapes.select(
         F.col("feature_id"), F.col("geometry.type").alias("type"), F.col("geometry.parts").alias("parts")
     )
+    staged = spread(staged, "feature_id")
     return staged.mapInArrow(_simplifier(tolerance), _SIMPLIFIED)
 
 
@@ -182,3 +184,73 @@ def enrich(features: DataFrame, catalog: DataFrame, include: list[str]) -> DataF
             cols.append(F.col(c))
     cols += [F.col(f"_c_{c}").alias(c) for c in wanted if c not in features.columns]
     return joined.select(*cols)
+
+
+# Columns that may carry a feature's date, in order of preference; the first that
+# exists is used for every row.
+DATE_COLUMNS = [
+    "event_date", "date", "eventDate", "flood_date",
+    "Date of Flood /Synthetic Flooding Event (return period (years))",
+]
+# General date formats tried after an eight-digit YYYYMMDD, ISO first.
+DATE_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd", "MM/dd/yyyy"]
+TILE_KEPT = [
+    "feature_id", "site_id", "tier", "event_date", "event_ts", "metadata_url", "s3_prefix", "geom_version",
+    "resolution_m", "huc8", "state", "basin", "source", "access_rights", "centroid", "bbox",
+]
+
+
+def _general_date(text: Column) -> Column:
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    eight = F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    others = [F.try_to_date(t, F.lit(fmt)) for fmt in DATE_FORMATS]
+    return F.when(t.rlike(r"^[0-9]{8}$"), eight).otherwise(F.coalesce(*others))
+
+
+def prepare_for_tiles(extents: DataFrame, include: list[str] | None = None) -> DataFrame:
+    """Conform extent features for tiling: defaults, one date column, 16 properties + extras.
+
+    ``feature_id`` falls back to ``id`` and then to a hash of the shape; ``tier``
+    defaults to 'Unknown_Tier' (nulls too); ``site_id`` to ``site`` and then the id;
+    ``geom_version`` to 1.  The centroid is the planar area centroid and the box the
+    bounds of the shape itself.
+    """
+    cols = set(extents.columns)
+
+    def has(c):
+        return c in cols
+
+    fid = F.coalesce(*([F.col("feature_id")] if has("feature_id") else []) + ([F.col("id")] if has("id") else []),
+                     F.sha1(F.to_json(F.col("geom"))))
+    tier = F.coalesce(F.col("tier"), F.lit("Unknown_Tier")) if has("tier") else F.lit("Unknown_Tier")
+    site = F.coalesce(
+        *([F.col("site_id")] if has("site_id") else []) + ([F.col("site")] if has("site") else []), fid
+    )
+    date_col = next((c for c in DATE_COLUMNS if has(c)), None)
+    if date_col is None:
+        day = F.lit(None).cast("date")
+    elif dict(extents.dtypes)[date_col] == "date":
+        day = F.col(f"`{date_col}`")
+    else:
+        day = _general_date(F.col(f"`{date_col}`").cast("string"))
+    m = G.planar_measure(F.col("geom"))
+    values = {
+        "feature_id": fid,
+        "site_id": site,
+        "tier": tier,
+        "event_date": day,
+        "event_ts": F.date_format(day, "yyyyMMdd").cast("int"),
+        "geom_version": F.coalesce(F.col("geom_version"), F.lit(1)) if has("geom_version") else F.lit(1),
+        "centroid": F.when(m["cx"].isNotNull(), F.array(m["cx"], m["cy"])),
+        "bbox": G.bounds(F.col("geom")),
+    }
+    out = []
+    for c in TILE_KEPT:
+        if c in values:
+            out.append(values[c].alias(c))
+        elif has(c):
+            out.append(F.col(c))
+        else:
+            out.append(F.lit(None).cast("string").alias(c))
+    extras = [F.col(c) for c in (include or []) if has(c) and c not in TILE_KEPT]
+    return extents.filter(F.col("geom").isNotNull()).select(*out, *extras, "geom")

@@ -104,3 +104,17 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` over at least ``spark.sql.shuffle.partitions`` partitions.
+
+    Python-heavy stages (simplification, tile covers, encoding) run one task per
+    partition; a small or freshly written input can arrive as a single partition, so
+    it is hash-partitioned by ``keys`` first.  Large inputs already have enough
+    partitions and pass through without a shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys) if keys else df.repartition(n)
