@@ -271,3 +271,20 @@ def list_metadata_objects(spark: SparkSession, root: str) -> DataFrame:
     return objects.filter(key.startswith(CATALOG_PREFIX) & metadata.is_metadata_key(key)).select(
         "key", "size", R.key_tier_folder(key, CATALOG_PREFIX).alias("tier_folder")
     )
+
+
+# ---------------------------------------------------------------- wide dialect
+
+def build_wide_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The wide dialect of the catalog (geometry, description and data type kept)."""
+    from floodlake.operators import wide
+
+    recs, _ = wide.build(listing(spark, root))
+    return recs
+
+
+def wide_catalog_dates(spark: SparkSession, root: str) -> DataFrame:
+    from floodlake.operators import wide
+
+    recs, _ = wide.build(listing(spark, root))
+    return recs.select("s3_key", "date_raw", "date_ymd")
