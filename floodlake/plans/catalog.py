@@ -288,3 +288,46 @@ def wide_catalog_dates(spark: SparkSession, root: str) -> DataFrame:
 
     recs, _ = wide.build(listing(spark, root))
     return recs.select("s3_key", "date_raw", "date_ymd")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL over the input tables (registered as views under their names) that states
+# what some of the jobs above return; the tests compare the jobs with it.
+
+LISTING_HISTORY_SQL = """
+SELECT s3_key,
+       count(*) AS listings,
+       count(DISTINCT (last_modified, etag)) AS versions,
+       min(last_modified) AS first_modified,
+       max(last_modified) AS last_modified,
+       count(*) FILTER (WHERE listed_at > last_modified + INTERVAL 30 DAY) AS late_listings
+FROM fim_docs
+WHERE ends_with(lower(s3_key), '_metadata.json')
+GROUP BY s3_key
+"""
+
+CHANGED_KEYS_SQL = """
+WITH m AS (SELECT * FROM fim_docs WHERE ends_with(lower(s3_key), '_metadata.json')),
+now_v AS (
+  SELECT s3_key, last_modified, etag,
+         row_number() OVER (PARTITION BY s3_key ORDER BY last_modified DESC, etag DESC) AS rn
+  FROM m),
+then_v AS (
+  SELECT s3_key, last_modified, etag,
+         row_number() OVER (PARTITION BY s3_key ORDER BY last_modified DESC, etag DESC) AS rn
+  FROM m WHERE listed_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
+SELECT n.s3_key,
+       CASE WHEN t.s3_key IS NULL THEN 'insert' ELSE 'update' END AS action,
+       n.last_modified, n.etag
+FROM (SELECT * FROM now_v WHERE rn = 1) n
+LEFT JOIN (SELECT * FROM then_v WHERE rn = 1) t USING (s3_key)
+WHERE t.s3_key IS NULL OR t.last_modified <> n.last_modified OR t.etag <> n.etag
+"""
+
+METADATA_OBJECTS_SQL = """
+SELECT key, size,
+       CASE WHEN len(string_split(substr(key, 14), '/')) >= 3
+            THEN string_split(substr(key, 14), '/')[1] END AS tier_folder
+FROM bucket_objects
+WHERE starts_with(key, 'FIM_Database/') AND ends_with(lower(key), '_metadata.json')
+"""
