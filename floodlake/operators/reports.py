@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodlake.operators import fields as fl
+from floodlake.session import with_scalars
 from floodlake.sources import metadata
 
 SYNTHETIC_TIER = "Tier_4"
@@ -115,7 +116,7 @@ def ingest_report(outcomes: DataFrame, limit: int = 50) -> DataFrame:
         .limit(limit)
         .agg(F.array_sort(F.collect_list("s3_key")).alias("first_errors"))
     )
-    joined = counts.crossJoin(F.broadcast(first))
+    joined = with_scalars(counts, first)
     first_errors = F.coalesce(F.col("first_errors"), F.array().cast("array<string>"))
     return joined.select(
         "record_count",
