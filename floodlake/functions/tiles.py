@@ -163,46 +163,71 @@ def _clip(ring: np.ndarray, lo: float, hi: float) -> np.ndarray:
     return pts
 
 
-def tile_rings(parts, z: int, x: int, y: int) -> list[tuple[np.ndarray, bool]]:
-    """Rings of the polygon clipped to the tile (plus buffer), as integer tile coordinates.
-
-    Returns ``(ring, is_exterior)`` pairs with open rings of three or more distinct
-    points.  A polygon that collapses entirely keeps a one-unit square at its first
-    vertex, so every covering pair stays a drawable feature.
-    """
+def projected_rings(parts, z: int) -> list[tuple[np.ndarray, bool]]:
+    """Open rings in global tile-pixel coordinates at zoom ``z`` (extent 4096 per tile)."""
     scale = (2 ** z) * EXTENT
     out = []
-    first = None
     for part in parts:
         for k, ring in enumerate(part):
             r = np.asarray(ring, dtype=float)[:, :2]
             if len(r) >= 2 and r[0, 0] == r[-1, 0] and r[0, 1] == r[-1, 1]:
                 r = r[:-1]
-            if len(r) == 0:
-                continue
-            px = (r[:, 0] + 180.0) / 360.0 * scale - x * EXTENT
-            py = merc_y(r[:, 1]) * scale - y * EXTENT
-            pts = np.column_stack((px, py))
-            if first is None:
-                first = pts[0]
-            clipped = _clip(pts, -BUFFER, EXTENT + BUFFER)
-            if len(clipped) < 3:
-                continue
-            q = np.round(clipped).astype(np.int64)
-            keep = np.ones(len(q), dtype=bool)
-            keep[1:] = np.any(q[1:] != q[:-1], axis=1)
-            q = q[keep]
-            if len(q) >= 2 and np.all(q[0] == q[-1]):
-                q = q[:-1]
-            if len(np.unique(q, axis=0)) < 3:
-                continue
-            out.append((q, k == 0))
+            if len(r):
+                out.append((np.column_stack(((r[:, 0] + 180.0) / 360.0 * scale, merc_y(r[:, 1]) * scale)), k == 0))
+    return out
+
+
+def tile_rings_projected(rings: list[tuple[np.ndarray, bool]], x: int, y: int) -> list[tuple[np.ndarray, bool]]:
+    """Rings clipped to tile (x, y) (plus buffer) as integer tile coordinates.
+
+    Returns ``(ring, is_exterior)`` pairs with open rings of three or more distinct
+    points.  A polygon that collapses entirely keeps a one-unit square at its first
+    vertex, so every covering pair stays a drawable feature.
+    """
+    out = []
+    first = None
+    lo, hi = -BUFFER, EXTENT + BUFFER
+    for pts_global, exterior in rings:
+        pts = pts_global - (x * EXTENT, y * EXTENT)
+        if first is None:
+            first = pts[0]
+        if pts[:, 0].max() < lo or pts[:, 0].min() > hi or pts[:, 1].max() < lo or pts[:, 1].min() > hi:
+            continue
+        clipped = _clip(pts, lo, hi)
+        if len(clipped) < 3:
+            continue
+        q = np.round(clipped).astype(np.int64)
+        keep = np.ones(len(q), dtype=bool)
+        keep[1:] = np.any(q[1:] != q[:-1], axis=1)
+        q = q[keep]
+        if len(q) >= 2 and np.all(q[0] == q[-1]):
+            q = q[:-1]
+        if len(np.unique(q, axis=0)) < 3:
+            continue
+        out.append((q, exterior))
     if not out and first is not None:
-        c = np.clip(np.round(first), -BUFFER, EXTENT + BUFFER - 1).astype(np.int64)
+        c = np.clip(np.round(first), lo, hi - 1).astype(np.int64)
         out.append((np.array([c, c + [1, 0], c + [1, 1], c + [0, 1]]), True))
     return out
 
 
+def tile_rings(parts, z: int, x: int, y: int) -> list[tuple[np.ndarray, bool]]:
+    """Rings of the polygon clipped to tile (z, x, y); see ``tile_rings_projected``."""
+    return tile_rings_projected(projected_rings(parts, z), x, y)
+
+
+def encoded_pieces(parts, min_zoom: int, max_zoom: int):
+    """Yield ``(z, x, y, packed geometry)`` for every tile the polygon covers.
+
+    Vertices are projected once per zoom, and each covered tile clips from that.
+    """
+    current_z, rings = None, None
+    for z, x, y in cover(parts, min_zoom, max_zoom):
+        if z != current_z:
+            current_z, rings = z, projected_rings(parts, z)
+        yield z, x, y, pack_commands(geometry_commands(tile_rings_projected(rings, x, y)))
+
+
 def _zigzag(v: int) -> int:
     return (v << 1) ^ (v >> 63)
 

@@ -156,7 +156,7 @@ def tileset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_tiles(feats: DataFrame, pairs: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
     """Write every tile and the tileset metadata under ``out``; return the manifest."""
-    manifest = TI.write_tiles(TI.pieces(pairs, feats), out, overwrite=overwrite)
+    manifest = TI.write_tiles(TI.pyramid_pieces(feats), out, overwrite=overwrite)
     manifest = cut_lineage(manifest, "tile-manifest")
     summary = TI.summary(feats, pairs).first()
     if summary is not None:

@@ -54,7 +54,7 @@ def test_tiles_decode_with_one_feature_per_piece(spark, scratch_dir):
     )
     pairs = TI.pyramid(feats, 3, 9)
     out = os.path.join(scratch_dir, "tiles")
-    manifest = {r.key: r for r in TI.write_tiles(TI.pieces(pairs, feats), out).collect()}
+    manifest = {r.key: r for r in TI.write_tiles(TI.pyramid_pieces(feats, 3, 9), out).collect()}
     assert set(manifest) == {f"{r.z}/{r.x}/{r.y}.pbf" for r in pairs.collect()}
     for key, row in manifest.items():
         data = open(os.path.join(out, key), "rb").read()
@@ -63,7 +63,7 @@ def test_tiles_decode_with_one_feature_per_piece(spark, scratch_dir):
         assert [ly["name"] for ly in layers] == ["fim_extents"] and layers[0]["extent"] == 4096
         assert len(layers[0]["features"]) == row.features == 1 and layers[0]["features"][0]["type"] == 3
     try:
-        TI.write_tiles(TI.pieces(pairs, feats), out).collect()
+        TI.write_tiles(TI.pyramid_pieces(feats, 3, 9), out).collect()
         raise AssertionError("an existing tile folder must be refused")
     except FileExistsError:
         pass
