@@ -121,10 +121,29 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Keys whose current version is new or changed since the snapshot cutoff."""
-    from floodlake.operators import refresh
+    """Keys whose current version is new or changed since the snapshot cutoff.
 
-    return refresh.changed_keys(listing(spark, root), REFRESH_CUTOFF)
+    The refresh also merges them into the catalog: the snapshot (rows listed up to
+    the cutoff) is the first committed state, the later rows are upserted as one
+    batch (ids renumbered only within touched base ids), and a manifest records the
+    cutoff.
+    """
+    from floodlake.operators import refresh
+    from floodlake.streaming import catalog_ingest
+
+    rows = listing(spark, root)
+    cutoff = F.lit(REFRESH_CUTOFF)
+    state_root = scratch_path(spark, "refresh")
+    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") <= cutoff), 0, state_root)
+    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") > cutoff), 1, state_root)
+    merged = catalog_ingest.current_state(spark, state_root)
+    published.publish(
+        merged.filter(F.col("status") != "error"),
+        catalog_ingest.error_table(spark, state_root),
+        state_root + "/published",
+        notes={"cutoff": REFRESH_CUTOFF.strftime("%Y-%m-%dT%H:%M:%SZ")},
+    )
+    return refresh.changed_keys(rows, REFRESH_CUTOFF)
 
 
 # ---------------------------------------------------------------- documents
@@ -134,7 +153,11 @@ def parse_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_documents(spark: SparkSession, root: str) -> DataFrame:
-    return metadata.error_rows(documents(spark, root))
+    """Publish the catalog with its error list beside it; return the document errors."""
+    out = scratch_path(spark, "catalog")
+    build_and_publish(spark, root, out, with_extents=False)
+    _, errors, _ = published.read_published(spark, out)
+    return errors.filter(F.col("error_kind") != "geometry")
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:

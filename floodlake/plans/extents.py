@@ -58,8 +58,8 @@ def build_extents(spark: SparkSession, root: str) -> DataFrame:
     """Extent features with catalog properties; also written as GeoJSON lines and Parquet."""
     feats = simplified(spark, root)
     out = scratch_path(spark, "extents")
-    X.write_geojson_lines(feats, os.path.join(out, "geojsonl"))
-    feats.write.mode("errorifexists").parquet(os.path.join(out, "parquet"))
+    if X.write_geojson_lines(feats, os.path.join(out, "geojsonl")):
+        feats.write.mode("errorifexists").parquet(os.path.join(out, "parquet"))
     return feats.drop("geom", "vertices", "s3_prefix", "source", "access_rights")
 
 
