@@ -124,8 +124,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is joined on a constant key, so the plan is a broadcast hash
-    join of a single row rather than a cartesian product.
+    Each column becomes a scalar subquery: Spark computes the one-row side once as its
+    own job and inlines the value, so there is no join at all.
     """
-    key = "_scalar_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
