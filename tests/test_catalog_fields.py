@@ -142,3 +142,9 @@ def test_long_strings_are_cut(spark):
     rows = build(spark, [("FIM_Database/Tier_1/S/a_metadata.json", doc(Source="x" * 2500, HUC2="0" * 2500))])
     r = next(iter(rows.values()))
     assert len(r.source) == 2000 and len(r.huc2) == 2500
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    raw = '{"State": "first", "File_Name": "a.tif", "State": "last", "HUC8": "1", "HUC8": "02"}'
+    r = next(iter(build(spark, [("FIM_Database/Tier_1/S/a_metadata.json", raw)]).values()))
+    assert (r.state, r.huc8) == ("last", "02")
