@@ -278,18 +278,32 @@ def _votes(cells: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def aligned(cells: DataFrame, grids_t: DataFrame, targets: DataFrame) -> DataFrame:
-    """``run_id, role, tx, ty, value`` (1 wet, 0 dry, −9999 no data) for both rasters."""
+    """``run_id, role, tx, ty, value`` (1 wet, 0 dry, −9999 no data) for both rasters.
+
+    Voting sources and sampled sources take separate branches, so only sampled rows
+    join the cell table: a left join with null keys would send every voting row to
+    one partition.
+    """
     params = _role_params(grids_t, "benchmark", "b").unionByName(_role_params(grids_t, "model", "m"))
-    votes = _votes(cells, params)
     t = targets.join(params, "run_id")
+    keys = ["run_id", "role", "tx", "ty"]
+    voted = (
+        t.filter(F.col("coarsen"))
+        .select(*keys)
+        .join(_votes(cells, params), keys, "left")
+        .select(*keys, F.coalesce(F.col("_vote"), F.lit(NODATA)).alias("value"))
+    )
     sx, sy = K.convert(F.col("target_crs_eff"), F.col("s_crs"), F.col("cx"), F.col("cy"))
-    spx = F.when(~F.col("coarsen"), F.floor((sx - F.col("s_x0")) / F.col("s_res")).cast("int"))
-    spy = F.when(~F.col("coarsen"), F.floor((F.col("s_y0") - sy) / F.col("s_res")).cast("int"))
-    t = t.select("run_id", "role", "tx", "ty", "raster_id", "coarsen", spx.alias("px"), spy.alias("py"))
-    sampled = t.join(cells.select("raster_id", "px", "py", F.col("value").alias("_cell")), ["raster_id", "px", "py"], "left")
-    with_votes = sampled.join(votes, ["run_id", "role", "tx", "ty"], "left")
-    value = F.when(F.col("coarsen"), F.coalesce(F.col("_vote"), F.lit(NODATA))).otherwise(_wet_dry(F.col("_cell")))
-    return with_votes.select("run_id", "role", "tx", "ty", value.alias("value"))
+    sampled_keys = t.filter(~F.col("coarsen")).select(
+        *keys,
+        "raster_id",
+        F.floor((sx - F.col("s_x0")) / F.col("s_res")).cast("int").alias("px"),
+        F.floor((F.col("s_y0") - sy) / F.col("s_res")).cast("int").alias("py"),
+    )
+    sampled = sampled_keys.join(
+        cells.select("raster_id", "px", "py", F.col("value").alias("_cell")), ["raster_id", "px", "py"], "left"
+    ).select(*keys, _wet_dry(F.col("_cell")).alias("value"))
+    return voted.unionByName(sampled)
 
 
 def contingency(aligned_cells: DataFrame, grids_t: DataFrame, water: DataFrame) -> DataFrame:
