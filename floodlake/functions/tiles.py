@@ -163,8 +163,15 @@ def _clip(ring: np.ndarray, lo: float, hi: float) -> np.ndarray:
     return pts
 
 
-def projected_rings(parts, z: int) -> list[tuple[np.ndarray, bool]]:
-    """Open rings in global tile-pixel coordinates at zoom ``z`` (extent 4096 per tile)."""
+def projected_rings(parts, z: int, tolerance: float = 1.0) -> list[tuple[np.ndarray, bool]]:
+    """Open rings in global tile-pixel coordinates at zoom ``z`` (extent 4096 per tile).
+
+    A ring with more vertices than tile units of outline is simplified to
+    ``tolerance`` units (Douglas–Peucker), so low zooms carry only the detail that one
+    tile unit can show; larger rings are left as they are.
+    """
+    from floodlake.functions.simplify import simplify_ring
+
     scale = (2 ** z) * EXTENT
     out = []
     for part in parts:
@@ -172,8 +179,15 @@ def projected_rings(parts, z: int) -> list[tuple[np.ndarray, bool]]:
             r = np.asarray(ring, dtype=float)[:, :2]
             if len(r) >= 2 and r[0, 0] == r[-1, 0] and r[0, 1] == r[-1, 1]:
                 r = r[:-1]
-            if len(r):
-                out.append((np.column_stack(((r[:, 0] + 180.0) / 360.0 * scale, merc_y(r[:, 1]) * scale)), k == 0))
+            if not len(r):
+                continue
+            xy = np.column_stack(((r[:, 0] + 180.0) / 360.0 * scale, merc_y(r[:, 1]) * scale))
+            span = float(np.ptp(xy[:, 0]) + np.ptp(xy[:, 1]))
+            # Only rings with more vertices than pixels of outline can lose anything visible.
+            if tolerance > 0 and len(xy) > 8 and span < tolerance * len(xy):
+                keep = simplify_ring(np.vstack((xy, xy[:1])), tolerance)
+                xy = np.vstack((xy, xy[:1]))[keep[:-1]]
+            out.append((xy, k == 0))
     return out
 
 

@@ -159,3 +159,37 @@ def error_rows(parsed: DataFrame) -> DataFrame:
         F.col("_pos.line").alias("line"),
         F.col("_pos.column").alias("column"),
     )
+
+
+def scan_metadata(spark, root: str) -> DataFrame:
+    """List a folder tree of metadata documents as listing rows.
+
+    Reads every file under ``root`` recursively with the ``binaryFile`` source, keeps
+    names ending ``_metadata.json`` in any case, and decodes the bytes as UTF-8 with
+    invalid sequences replaced.  ``s3_key`` is the path below ``root``; ``etag`` is the
+    MD5 of the bytes (as an object store reports for single-part uploads); ``listed_at``
+    is the scan time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
+        .load(root)
+    )
+    base = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_literal(base.split(":", 1)[-1].lstrip("/")), "")
+    return (
+        files.select(
+            rel.alias("s3_key"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("raw"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("last_modified"),
+            F.md5(F.col("content")).alias("etag"),
+            F.current_timestamp().alias("listed_at"),
+        )
+        .filter(is_metadata_key("s3_key"))
+    )
+
+
+def _regex_literal(text: str) -> str:
+    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
