@@ -142,17 +142,25 @@ def _clip_side(pts: np.ndarray, axis: int, bound: float, keep_low: bool) -> np.n
     """One Sutherland–Hodgman pass against a half-plane, vectorised over the ring."""
     if len(pts) == 0:
         return pts
+    cin = pts[:, axis] <= bound if keep_low else pts[:, axis] >= bound
+    if cin.all():
+        return pts
+    if not cin.any():
+        return pts[:0]
     cur = pts
-    prev = np.roll(pts, 1, axis=0)
-    cin = cur[:, axis] <= bound if keep_low else cur[:, axis] >= bound
-    pin = prev[:, axis] <= bound if keep_low else prev[:, axis] >= bound
+    prev = np.concatenate((pts[-1:], pts[:-1]))
+    pin = np.concatenate((cin[-1:], cin[:-1]))
     cross = cin != pin
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (bound - prev[:, axis]) / (cur[:, axis] - prev[:, axis])
         inter = prev + t[:, None] * (cur - prev)
     # Slot 0 is the crossing point, slot 1 the current vertex; keep them in ring order.
-    both = np.stack((inter, cur), axis=1).reshape(-1, 2)
-    keep = np.stack((cross, cin), axis=1).reshape(-1)
+    both = np.empty((2 * len(pts), 2))
+    both[0::2] = inter
+    both[1::2] = cur
+    keep = np.empty(2 * len(pts), dtype=bool)
+    keep[0::2] = cross
+    keep[1::2] = cin
     return both[keep]
 
 
@@ -194,8 +202,8 @@ def projected_rings(parts, z: int, tolerance: float = 1.0) -> list[tuple[np.ndar
 def tile_rings_projected(rings: list[tuple[np.ndarray, bool]], x: int, y: int) -> list[tuple[np.ndarray, bool]]:
     """Rings clipped to tile (x, y) (plus buffer) as integer tile coordinates.
 
-    Returns ``(ring, is_exterior)`` pairs with open rings of three or more distinct
-    points.  A polygon that collapses entirely keeps a one-unit square at its first
+    Returns ``(ring, is_exterior)`` pairs with open rings of three or more points and
+    a non-zero area.  A polygon that collapses entirely keeps a one-unit square at its first
     vertex, so every covering pair stays a drawable feature.
     """
     out = []
@@ -205,9 +213,12 @@ def tile_rings_projected(rings: list[tuple[np.ndarray, bool]], x: int, y: int) -
         pts = pts_global - (x * EXTENT, y * EXTENT)
         if first is None:
             first = pts[0]
-        if pts[:, 0].max() < lo or pts[:, 0].min() > hi or pts[:, 1].max() < lo or pts[:, 1].min() > hi:
+        x_lo, x_hi = pts[:, 0].min(), pts[:, 0].max()
+        y_lo, y_hi = pts[:, 1].min(), pts[:, 1].max()
+        if x_hi < lo or x_lo > hi or y_hi < lo or y_lo > hi:
             continue
-        clipped = _clip(pts, lo, hi)
+        inside = x_lo >= lo and x_hi <= hi and y_lo >= lo and y_hi <= hi
+        clipped = pts if inside else _clip(pts, lo, hi)
         if len(clipped) < 3:
             continue
         q = np.round(clipped).astype(np.int64)
@@ -216,7 +227,8 @@ def tile_rings_projected(rings: list[tuple[np.ndarray, bool]], x: int, y: int) -
         q = q[keep]
         if len(q) >= 2 and np.all(q[0] == q[-1]):
             q = q[:-1]
-        if len(np.unique(q, axis=0)) < 3:
+        # A ring needs three points and a non-zero area to be drawn.
+        if len(q) < 3 or _twice_area(q) == 0:
             continue
         out.append((q, exterior))
     if not out and first is not None:
@@ -242,6 +254,12 @@ def encoded_pieces(parts, min_zoom: int, max_zoom: int):
         yield z, x, y, pack_commands(geometry_commands(tile_rings_projected(rings, x, y)))
 
 
+def _twice_area(ring: np.ndarray) -> int:
+    """Twice the signed shoelace area of an open ring."""
+    x, y = ring[:, 0], ring[:, 1]
+    return int(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]) + x[-1] * y[0] - x[0] * y[-1])
+
+
 def _zigzag(v: int) -> int:
     return (v << 1) ^ (v >> 63)
 
@@ -271,8 +289,7 @@ def geometry_commands(rings: list[tuple[np.ndarray, bool]]) -> list[int]:
     cmds: list[int] = []
     cx = cy = 0
     for ring, exterior in rings:
-        a = ring[:, 0] * np.roll(ring[:, 1], -1) - np.roll(ring[:, 0], -1) * ring[:, 1]
-        area = float(a.sum())
+        area = _twice_area(ring)
         if (exterior and area < 0) or (not exterior and area > 0):
             ring = ring[::-1]
         x0, y0 = int(ring[0, 0]), int(ring[0, 1])
@@ -298,6 +315,8 @@ def _value(v) -> bytes:
 
 
 def pack_commands(cmds: list[int]) -> bytes:
+    if all(c < 128 for c in cmds):
+        return bytes(cmds)
     return b"".join(_varint(c) for c in cmds)
 
 
