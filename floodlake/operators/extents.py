@@ -92,12 +92,8 @@ def simplify(shapes: DataFrame, tolerance: float = TOLERANCE_M) -> DataFrame:
     return staged.mapInArrow(_simplifier(tolerance), _SIMPLIFIED)
 
 
-def build_extents(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> tuple[DataFrame, DataFrame]:
-    """Extent features (17 properties and ``geom``) and 'geometry' error rows.
-
-    The bbox is that of the simplified shape.  A record whose shape cannot be
-    simplified keeps its catalog row and gets an error row instead of a feature.
-    """
+def build_extents_table(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> DataFrame:
+    """Every shape's properties with its simplified ``geom`` (null when simplification failed)."""
     shapes = with_shapes(catalog)
     simplified = simplify(shapes, tolerance)
     props = shapes.select(
@@ -119,10 +115,14 @@ def build_extents(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> tuple[D
         "return_period",
         "s3_key",
     )
-    joined = props.join(simplified, "feature_id")
-    feats = joined.filter(F.col("geom").isNotNull()).withColumn("bbox", G.bounds(F.col("geom")))
+    return props.join(simplified, "feature_id")
+
+
+def split_extents(built: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(features with the bbox of the simplified shape, 'geometry' error rows)."""
+    feats = built.filter(F.col("geom").isNotNull()).withColumn("bbox", G.bounds(F.col("geom")))
     feats = feats.select(*EXTENT_PROPERTIES, "vertices", "geom")
-    failed = joined.filter(F.col("geom").isNull()).select(
+    failed = built.filter(F.col("geom").isNull()).select(
         "s3_key",
         F.lit("geometry").alias("error_kind"),
         F.lit("Flood geometry could not be simplified into a valid shape").alias("message"),
@@ -132,6 +132,17 @@ def build_extents(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> tuple[D
     return feats, failed
 
 
+def build_extents(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> tuple[DataFrame, DataFrame]:
+    """Extent features (17 properties and ``geom``) and 'geometry' error rows.
+
+    The bbox is that of the simplified shape.  A record whose shape cannot be
+    simplified keeps its catalog row and gets an error row instead of a feature.
+    Callers that use both outputs should materialise ``build_extents_table`` once and
+    split it, as the catalog build does.
+    """
+    return split_extents(build_extents_table(catalog, tolerance))
+
+
 def geojson_geometry(geom: Column) -> Column:
     """GeoJSON geometry object of a shape struct (Polygon when it has one part)."""
     parts = geom.getField("parts")

@@ -69,25 +69,28 @@ def outcomes(table: DataFrame, cat: DataFrame) -> DataFrame:
 def build_and_publish(spark: SparkSession, root: str, out: str, bucket: str = BUCKET, with_extents: bool = True):
     """The catalog build: records, errors and extent features, published under ``out``.
 
-    Returns ``(document_table, catalog, manifest)``.  Extents are simplified flood
-    shapes (see ``operators.extents``); a shape that cannot be simplified keeps its
-    catalog row and adds a 'geometry' error row.
+    Returns ``(document_table, catalog, manifest)``.  The numbered catalog and the
+    simplified extents are each written once to the checkpoint folder, so the
+    publishing writes (records, errors, extents) never recompute them.  A shape that
+    cannot be simplified keeps its catalog row and adds a 'geometry' error row.
     """
+    from floodlake.operators import extents as X
+    from floodlake.session import cut_lineage
+
     table = documents(spark, root, bucket)
-    cat = C.catalog_from_documents(table)
+    cat = cut_lineage(C.catalog_from_documents(table), "catalog")
     errors = metadata.error_rows(table)
     extras = {}
     if with_extents:
-        from floodlake.operators import extents as X
-
-        feats, failed = X.build_extents(cat)
+        built = cut_lineage(X.build_extents_table(cat), "extents")
+        feats, failed = X.split_extents(built)
         errors = errors.unionByName(failed)
         extras["extents"] = feats
     manifest = published.publish(C.publishable(cat), errors, out, extras=extras)
     if with_extents:
-        from floodlake.operators import extents as X
-
-        X.write_geojson_lines(spark.read.parquet(manifest["extras"]["extents"]), f"{out}/runs/{manifest['run_id']}/extents_geojsonl")
+        X.write_geojson_lines(
+            spark.read.parquet(manifest["extras"]["extents"]), f"{out}/runs/{manifest['run_id']}/extents_geojsonl"
+        )
     return table, cat, manifest
 
 
