@@ -7,7 +7,6 @@ several times.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,8 +31,6 @@ VIEWPORT = (-96.0, 29.0, -94.5, 30.5)
 VIEWPORT_ZOOM = 9
 # Grid cell (degrees) for matching clicks to shapes.
 CLICK_CELL_DEG = 0.1
-# A click is late when it arrives more than this long after it was made.
-LATE_CLICK = dt.timedelta(hours=2)
 
 
 def shapes(spark: SparkSession, root: str) -> DataFrame:

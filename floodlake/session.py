@@ -13,7 +13,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # SQL settings the jobs depend on.  Both are runtime settings, so they can be applied
 # to a session that someone else configured.
