@@ -18,13 +18,18 @@ PARTS = T.ArrayType(POLYGON)
 GEOMETRY = T.StructType([T.StructField("type", T.StringType()), T.StructField("parts", PARTS)])
 GEOMETRY_DDL = "struct<type:string,parts:array<array<array<array<double>>>>>"
 
+# One schema for the geometry's head, so that reading its type and its coordinates in
+# one projection parses the text once (common subexpression).
+_HEAD = "struct<type:string,coordinates:string>"
+
+
 def polygon_parts(geojson_text: Column) -> Column:
     """Parts of a GeoJSON Polygon or MultiPolygon given as JSON text, else null.
 
     The coordinates are read straight into arrays by the JSON reader, which is much
     cheaper than walking a VARIANT.
     """
-    head = F.from_json(geojson_text, "struct<type:string,coordinates:string>")
+    head = F.from_json(geojson_text, _HEAD)
     coords = head.getField("coordinates")
     return F.when(
         head.getField("type") == "Polygon", F.array(F.from_json(coords, POLYGON))
@@ -32,7 +37,7 @@ def polygon_parts(geojson_text: Column) -> Column:
 
 
 def geometry_type(geojson_text: Column) -> Column:
-    return F.from_json(geojson_text, "struct<type:string>").getField("type")
+    return F.from_json(geojson_text, _HEAD).getField("type")
 
 
 def valid_parts(parts: Column) -> Column:
