@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,34 +102,70 @@ def first_clicks(probes: DataFrame) -> DataFrame:
     return probes.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
+# Candidate points of one shape are tested in groups split by a hash of the probe id,
+# so a shape under a third of all clicks is still tested by many tasks.
+CLICK_SALTS = 64
+
+
+def _inside_tester(batches):
+    import numpy as np
+
+    from floodlake.functions.tiles import _centres_inside, _edges
+
+    for b in batches:
+        fids = b.column("feature_id").to_pylist()
+        parts = b.column("parts").to_pylist()
+        pts = b.column("pts").to_pylist()
+        out_p, out_f = [], []
+        for fid, geom, group in zip(fids, parts, pts):
+            edges = _edges(geom)
+            if len(edges) == 0 or not group:
+                continue
+            ids = np.array([g["probe_id"] for g in group], dtype=np.int64)
+            xs = np.array([g["lon"] for g in group], dtype=float)
+            ys = np.array([g["lat"] for g in group], dtype=float)
+            for s0 in range(0, len(ids), 2048):
+                hit = _centres_inside(edges, xs[s0 : s0 + 2048], ys[s0 : s0 + 2048])
+                out_p.extend(ids[s0 : s0 + 2048][hit].tolist())
+                out_f.extend([fid] * int(hit.sum()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_p, pa.int64()), pa.array(out_f, pa.string())], names=["probe_id", "feature_id"]
+        )
+
+
 def points_in_shapes(points: DataFrame, shapes_df: DataFrame, cell: float = CLICK_CELL_DEG) -> DataFrame:
     """``probe_id, feature_id`` where the point lies inside the shape (holes excluded).
 
-    Shapes are exploded to the grid cells of their box; each point has exactly one
-    cell, so the equi-join on the cell gives each pair once.
+    Shapes are exploded to the grid cells of their box (ids only, no rings); each point
+    has exactly one cell, so the equi-join on the cell gives each candidate pair once.
+    Candidates are then grouped per shape (and probe-hash bucket), meet the shape's
+    rings once per group, and are tested together with vectorised ray casting.
     """
     b = G.bounds(F.col("geometry"))
     sh = shapes_df.select("feature_id", "geometry", b.alias("_b"))
     cells = sh.select(
-        "*", F.inline(S.grid_cells(F.col("_b")[0], F.col("_b")[1], F.col("_b")[2], F.col("_b")[3], cell))
+        "feature_id", "_b", F.inline(S.grid_cells(F.col("_b")[0], F.col("_b")[1], F.col("_b")[2], F.col("_b")[3], cell))
     )
     pts = points.select(
-        "*", F.floor(F.col("lon") / cell).alias("gx"), F.floor(F.col("lat") / cell).alias("gy")
+        "probe_id", "lon", "lat", F.floor(F.col("lon") / cell).alias("gx"), F.floor(F.col("lat") / cell).alias("gy")
     )
-    pairs = pts.join(cells, ["gx", "gy"])
     in_box = (
         (F.col("lon") >= F.col("_b")[0]) & (F.col("lon") <= F.col("_b")[2])
         & (F.col("lat") >= F.col("_b")[1]) & (F.col("lat") <= F.col("_b")[3])
     )
-    return pairs.filter(in_box).filter(G.point_in_geometry(F.col("geometry"), F.col("lon"), F.col("lat"))).drop(
-        "geometry", "_b", "gx", "gy"
+    cand = pts.join(cells, ["gx", "gy"]).filter(in_box)
+    groups = cand.groupBy("feature_id", F.pmod(F.xxhash64("probe_id"), F.lit(CLICK_SALTS)).alias("_salt")).agg(
+        F.collect_list(F.struct("probe_id", "lon", "lat")).alias("pts")
+    )
+    with_rings = groups.join(sh.select("feature_id", F.col("geometry.parts").alias("parts")), "feature_id")
+    return with_rings.select("feature_id", "parts", "pts").mapInArrow(
+        _inside_tester, "probe_id long, feature_id string"
     )
 
 
 def features_at_points(spark: SparkSession, root: str) -> DataFrame:
     probes = first_clicks(read_table(spark, root, "map_probes"))
-    hits = points_in_shapes(probes.select("probe_id", "lon", "lat"), shapes(spark, root))
-    return hits.select("probe_id", "feature_id")
+    return points_in_shapes(probes.select("probe_id", "lon", "lat"), shapes(spark, root))
 
 
 def _pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
