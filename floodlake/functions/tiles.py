@@ -105,8 +105,12 @@ def _holds(edges: np.ndarray, z: int, xs: np.ndarray, ys: np.ndarray, chunk: int
     return out
 
 
-def cover(parts, min_zoom: int, max_zoom: int):
-    """Yield ``(z, x, y)`` for every tile whose interior the polygon overlaps."""
+def cover(parts, min_zoom: int, max_zoom: int, start=None):
+    """Yield ``(z, x, y)`` for every tile whose interior the polygon overlaps.
+
+    ``start`` optionally gives the candidate tiles at ``min_zoom`` (for example the
+    children of one tile), instead of every tile of the polygon's box.
+    """
     edges = _edges(parts)
     if len(edges) == 0:
         return
@@ -114,10 +118,14 @@ def cover(parts, min_zoom: int, max_zoom: int):
     lats = np.concatenate((edges[:, 1], edges[:, 3]))
     west, east, south, north = lons.min(), lons.max(), lats.min(), lats.max()
     z = min_zoom
-    xs = np.arange(lon_to_x(west, z), lon_to_x(east, z) + 1)
-    ys = np.arange(lat_to_y(north, z), lat_to_y(south, z) + 1)
-    cx, cy = np.meshgrid(xs, ys, indexing="ij")
-    cx, cy = cx.ravel(), cy.ravel()
+    if start is not None:
+        cx = np.array([t[0] for t in start], dtype=np.int64)
+        cy = np.array([t[1] for t in start], dtype=np.int64)
+    else:
+        xs = np.arange(lon_to_x(west, z), lon_to_x(east, z) + 1)
+        ys = np.arange(lat_to_y(north, z), lat_to_y(south, z) + 1)
+        cx, cy = np.meshgrid(xs, ys, indexing="ij")
+        cx, cy = cx.ravel(), cy.ravel()
     while True:
         keep = _holds(edges, z, cx, cy)
         cx, cy = cx[keep], cy[keep]
@@ -242,13 +250,46 @@ def tile_rings(parts, z: int, x: int, y: int) -> list[tuple[np.ndarray, bool]]:
     return tile_rings_projected(projected_rings(parts, z), x, y)
 
 
-def encoded_pieces(parts, min_zoom: int, max_zoom: int):
+def clip_to_tile(parts, z: int, x: int, y: int, margin: float = 1.0 / 64):
+    """The polygon cut to tile (z, x, y) grown by ``margin`` of its size, in lon/lat.
+
+    Inside the tile the cut shape has the same inside and outside as the original, and
+    its new edges lie outside the tile, so covers and pieces of the tile's descendants
+    come out the same from either.  Rings that vanish are dropped.
+    """
+    w, e = float(tile_lon(x, z)), float(tile_lon(x + 1, z))
+    n, s = float(tile_lat(y, z)), float(tile_lat(y + 1, z))
+    dx, dy = (e - w) * margin, (n - s) * margin
+    out = []
+    for part in parts:
+        rings = []
+        for k, ring in enumerate(part):
+            r = np.asarray(ring, dtype=float)[:, :2]
+            if len(r) >= 2 and r[0, 0] == r[-1, 0] and r[0, 1] == r[-1, 1]:
+                r = r[:-1]
+            c = r
+            for axis, bound, keep_low in ((0, w - dx, False), (0, e + dx, True), (1, s - dy, False), (1, n + dy, True)):
+                c = _clip_side(c, axis, bound, keep_low)
+            if len(c) >= 3:
+                rings.append(np.vstack((c, c[:1])).tolist())
+            elif k == 0:
+                break
+        if rings and len(rings[0]) >= 4:
+            out.append(rings)
+    return out
+
+
+def children(x: int, y: int) -> list[tuple[int, int]]:
+    return [(2 * x, 2 * y), (2 * x + 1, 2 * y), (2 * x, 2 * y + 1), (2 * x + 1, 2 * y + 1)]
+
+
+def encoded_pieces(parts, min_zoom: int, max_zoom: int, start=None):
     """Yield ``(z, x, y, packed geometry)`` for every tile the polygon covers.
 
     Vertices are projected once per zoom, and each covered tile clips from that.
     """
     current_z, rings = None, None
-    for z, x, y in cover(parts, min_zoom, max_zoom):
+    for z, x, y in cover(parts, min_zoom, max_zoom, start):
         if z != current_z:
             current_z, rings = z, projected_rings(parts, z)
         yield z, x, y, pack_commands(geometry_commands(tile_rings_projected(rings, x, y)))
