@@ -70,18 +70,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, cluster-visible folder for checkpoints and intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir``).  Callers that run outside a
-    cluster, such as tests, set it themselves before calling jobs.
+    It is read from the session (``spark.checkpoint.dir``, else the context's
+    checkpoint folder).  A session running with a local master and neither setting
+    gets a fresh temporary folder, since everything then runs on one machine; any
+    other session must name a folder that every executor can reach.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if not sc_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
 
