@@ -84,13 +84,27 @@ def bounds(geom: Column) -> Column:
 
 
 def _ring_sums(ring: Column) -> Column:
-    """Shoelace terms of one ring: struct(a2, cx6, cy6) with signed doubled area and moments."""
+    """Shoelace terms of one ring: struct(a2, cx, cy) with signed doubled area and
+    six times the first moments.
+
+    Sums run on coordinates relative to the ring's first position, which keeps the
+    products small (projected coordinates are in the millions); the moments are
+    shifted back exactly (M = M' + o·A).
+    """
     n = F.size(ring)
     idx = F.sequence(F.lit(0), n - 2)
-    return F.aggregate(
+    ox, oy = ring[0][0], ring[0][1]
+    local = F.aggregate(
         idx,
         F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy")),
-        lambda acc, i: _accumulate(acc, ring[i], ring[i + 1]),
+        lambda acc, i: _accumulate(
+            acc, F.array(ring[i][0] - ox, ring[i][1] - oy), F.array(ring[i + 1][0] - ox, ring[i + 1][1] - oy)
+        ),
+    )
+    return F.struct(
+        local["a2"].alias("a2"),
+        (local["cx"] + 3.0 * ox * local["a2"]).alias("cx"),
+        (local["cy"] + 3.0 * oy * local["a2"]).alias("cy"),
     )
 
 
