@@ -62,3 +62,68 @@ def test_reports_on_the_real_tables(spark, data_dir):
     errors = sorted(r.s3_key for r in plans.quarantine_documents(spark, root).collect())
     assert (report.record_count, report.error_count) == (len(rows), len(errors))
     assert report.first_errors == sorted(errors, key=str.encode)[:50] and report.remaining == max(0, len(errors) - 50)
+
+
+def test_names_assets_layer_and_measures_on_the_real_tables(spark, data_dir):
+    import math
+    import re
+
+    import numpy as np
+
+    from floodlake.plans import extents as ex
+    from floodlake.plans import search as se
+    from floodlake.session import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = plans.catalog(spark, root).collect()
+
+    names = {r.s3_key: r for r in se.parse_file_names(spark, root).collect()}
+    for r in rows:
+        if not r.file_name:
+            assert r.s3_key not in names
+            continue
+        toks = re.sub(r"(?<=[^/.])\.[^./]*$", "", r.file_name).split("_")
+        g = names[r.s3_key]
+        assert g.sensor == toks[0] and g.is_benchmark == (toks[-1].upper() == "BM")
+        idx = next((i for i, t in enumerate(toks) if re.fullmatch(r"[0-9]{8}(T[0-9]{6})?", t)), None)
+        if idx is not None and idx + 1 < len(toks) and re.fullmatch(r"[0-9]+[WE][0-9]+[NS]", toks[idx + 1]):
+            assert g.location == toks[idx + 1]
+        else:
+            assert g.location is None
+
+    keys = {o.key for o in read_table(spark, root, "bucket_objects").select("key").collect()}
+    missing = {r.s3_key: r for r in se.missing_assets_report(spark, root).collect()}
+    for r in rows:
+        folder = r.s3_key.rsplit("/", 1)[0]
+        tif = f"{folder}/{r.file_name}" if r.file_name else None
+        flags = (None if tif is None else tif in keys, None if tif is None else r.gpkg_url[len("https://flood-maps-demo.s3.amazonaws.com/"):] in keys, r.s3_key in keys)
+        if False in flags:
+            g = missing[r.s3_key]
+            assert (g.tif_present, g.gpkg_present, g.json_present) == flags
+        else:
+            assert r.s3_key not in missing
+
+    shaped = [r for r in rows if r.geometry is not None]
+    passing = [r for r in shaped if r.tier == "Tier_3" and (r.event_ts is None or 20150101 <= r.event_ts <= 20191231)]
+    assert {r.feature_id for r in ex.filter_tile_features(spark, root).collect()} == {r.id for r in passing}
+    order = sorted(passing, key=lambda r: (r.event_ts is None, -(r.event_ts or 0), r.id.encode()))
+    assert [r.feature_id for r in ex.cap_by_zoom(spark, root).orderBy("rank").collect()] == [r.id for r in order[:60]]
+
+    measures = {r.feature_id: r for r in ex.measure_extents(spark, root).collect()}
+    w, s, e, n = ex.VIEWPORT
+    in_view = []
+    for r in shaped:
+        pts = np.array([q for part in r.geometry.parts for ring in part for q in ring])
+        m = measures[r.id]
+        assert np.allclose([m.west, m.south, m.east, m.north], [pts[:, 0].min(), pts[:, 1].min(), pts[:, 0].max(), pts[:, 1].max()])
+        area = 0.0
+        for part in r.geometry.parts:
+            for k, ring in enumerate(part):
+                q = np.asarray(ring) - ring[0]
+                a = abs(np.dot(q[:-1, 0], q[1:, 1]) - np.dot(q[1:, 0], q[:-1, 1]) + q[-1, 0] * q[0, 1] - q[0, 0] * q[-1, 1]) / 2
+                area += a if k == 0 else -a
+        assert math.isclose(m.area_deg2, area, rel_tol=1e-9, abs_tol=1e-15)
+        if m.west <= e and m.east >= w and m.south <= n and m.north >= s:
+            in_view.append(r)
+    view = sorted(in_view, key=lambda r: (r.event_ts is None, -(r.event_ts or 0), r.id.encode()))
+    assert [r.feature_id for r in ex.viewport_features(spark, root).orderBy("rank").collect()] == [r.id for r in view[:120]]
