@@ -17,6 +17,7 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from floodlake.session import prepare, read_table
 
@@ -180,26 +181,36 @@ def fit_quality(
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: its id and ``score``, from 0 to 1, of its whole text.
-
-    Only the text is scored.  A null text counts as empty and scores like a text without
-    words; repeated rows each get their own result; other columns are not read.
-    """
-    spark = prepare(docs.sparkSession)
-    shared = spark.sparkContext.broadcast(model)
+def with_scores(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """``rows`` with ``score``, of the text in their last column; no other column is an input."""
+    shared = prepare(rows.sparkSession).sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(batch.num_columns - 1).to_pylist()
             pooled = np.stack([model.pooled(t or "", known) for t in texts]) if texts else np.zeros((0, WIDTH))
             if len(known) > CACHED_WORDS:
                 known = {}
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(pooled), pa.float64())], [id_col, "score"])
+            scores = pa.array(model.scores(pooled), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: its id and ``score``, from 0 to 1, of its whole text.
+
+    A null text counts as empty and scores like a text without words; repeated rows each
+    get their own result; other columns are not read.
+    """
+    return with_scores(docs.select(id_col, F.col(text_col).alias("text")), model).select(id_col, "score")
+
 
-    rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(score, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
+def keep_scored(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The input rows, all columns as they are, whose text scores ``least`` or more."""
+    row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return with_scores(row, model).where(F.col("score") >= least).select("row.*")
 
 
 def held_out(id_col: str = "doc_id") -> Column:
