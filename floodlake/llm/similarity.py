@@ -1,6 +1,6 @@
 """Near duplicates: documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
-All shingles stand in one global order, rare ones first.  Two similar sets must share one
+All shingles stand in one global order, rare ones first.  Two similar sets must share some
 of their first shingles, which yields the candidate pairs.  For these, the order is cut
 into fragments: overlaps are counted fragment by fragment and summed per pair.
 
@@ -22,6 +22,7 @@ from floodlake.session import cut_lineage, prepare, read_table
 
 WIDTH = 5
 PERCENT = 80
+SHARED = 6  # so many of their first shingles similar sets have in common, if they have as many
 FRAGMENTS = 4
 HUB_ROUNDS = 3
 COUNTERS = 1 << 20  # shingle frequencies are counted by the first 20 bits of the hash
@@ -119,15 +120,26 @@ def fragment_bounds(counts: np.ndarray, levels: np.ndarray, fragments: int) -> n
     return (level.astype(np.int64) << 56) + (np.minimum(share, 0.999999) * 2**56).astype(np.int64)
 
 
+def needed(n: int | Column) -> int | Column:
+    """The least overlap of a set of ``n`` shingles with a similar one."""
+    if isinstance(n, Column):
+        return F.ceil(PERCENT * n / 100)
+    return (PERCENT * n + 99) // 100
+
+
 def signatures(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per row its id, set size, two hashes of the whole set, and the shingles of which similar sets share one."""
+    """Per row its id, set size, two hashes of the whole set, and its first shingles.
+
+    Without all but ``SHARED`` of the overlap that it needs, a set still has this many
+    shingles, so a similar one shares at least ``SHARED`` of them.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(raw) for raw in batch.column(1).to_pylist()]
             keys = [ordered_keys(x, shared.value) for x in sets]
-            first = [x[: len(x) - (PERCENT * len(x) + 99) // 100 + 1] if len(x) else x for x in keys]
+            first = [x[: len(x) - max(0, needed(len(x)) - SHARED)] for x in keys]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -234,13 +246,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one node, named by its smallest id.
     classes = signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("node"))
     classes = cut_lineage(classes, "classes")
-    nodes = signed.join(classes.select(F.col("node").alias("id")), "id", "left_semi")
-    keys = nodes.select("id", "n", F.explode("first").alias("key"))
-    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("lo"), F.max("id").alias("hi"))
-    shared = cut_lineage(keys.join(several.where("lo < hi").select("key", "docs"), "key"), "shared")
+    same = ["n", "h1", "h2"]
+    copies = signed.select("id", *same).join(classes, same).where("id != node").select("id")
+    nodes = signed.join(cut_lineage(copies, "copies"), "id", "left_anti")
+    keys = nodes.select("id", F.explode("first").alias("key"))
+    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    shared = cut_lineage(keys.join(several, "key"), "shared")
     # Documents that share much with many others are likely the originals of their group.
-    weights = cut_lineage(shared.groupBy("id").agg(F.sum("docs").alias("weight")), "weights")
-    shared = cut_lineage(shared.join(weights, "id"), "shared")
+    weights = shared.groupBy("id").agg(F.sum("docs").alias("weight"), F.count(F.lit(1)).alias("common"))
+    weights = weights.join(classes.select(F.col("node").alias("id"), "n"), "id")
+    weights = cut_lineage(weights.where(F.col("common") >= F.least(F.lit(SHARED), needed(F.col("n")))), "weights")
+    shared = cut_lineage(shared.join(weights, "id").select("key", "id", "n", "weight"), "shared")
     parts = cut_lineage(segments(texts, weights, levels, fragment_bounds(counts, levels, FRAGMENTS)), "segments")
 
     links = tested = components = None
@@ -262,9 +278,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = placed.join(others, "key").where(differ & similar_length("n", "n2"))
         a_first = F.col("id") < F.col("id2")
         pair = lambda x, y: F.when(a_first, F.col(x)).otherwise(F.col(y))
-        pairs = found.select(
-            pair("id", "id2").alias("a"), pair("id2", "id").alias("b"), pair("n", "n2").alias("na"), pair("n2", "n").alias("nb")
-        ).distinct()
+        # The last round sees all that two documents share; before it, too few only postpones a test.
+        pairs = (
+            found.select(pair("id", "id2").alias("a"), pair("id2", "id").alias("b"), pair("n", "n2").alias("na"), pair("n2", "n").alias("nb"))
+            .groupBy("a", "b", "na", "nb")
+            .agg(F.count(F.lit(1)).alias("common"))
+            .where(F.col("common") >= F.least(F.lit(SHARED), needed(F.greatest("na", "nb"))))
+            .drop("common")
+        )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
