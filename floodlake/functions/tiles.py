@@ -91,8 +91,9 @@ def _edges_enter(edges: np.ndarray, w, s, e, n) -> np.ndarray:
     return np.any(lo <= hi, axis=1)
 
 
-def _holds(edges: np.ndarray, z: int, xs: np.ndarray, ys: np.ndarray, chunk: int = 512) -> np.ndarray:
-    out = np.zeros(len(xs), dtype=bool)
+def _holds(edges: np.ndarray, z: int, xs: np.ndarray, ys: np.ndarray, chunk: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Which tiles the polygon overlaps by more than a margin, and which it touches at all."""
+    out, touched = np.zeros(len(xs), dtype=bool), np.zeros(len(xs), dtype=bool)
     for s0 in range(0, len(xs), chunk):
         x = xs[s0 : s0 + chunk]
         y = ys[s0 : s0 + chunk]
@@ -102,14 +103,20 @@ def _holds(edges: np.ndarray, z: int, xs: np.ndarray, ys: np.ndarray, chunk: int
         centre_in = _centres_inside(edges, (w + e) / 2.0, tile_lat(y + 0.5, z))
         enters = _edges_enter(edges, w + mx, s + my, e - mx, n - my)
         out[s0 : s0 + chunk] = centre_in | enters
-    return out
+        touched[s0 : s0 + chunk] = centre_in | enters
+        rest = np.flatnonzero(~(centre_in | enters))
+        touched[s0 + rest] = _edges_enter(edges, w[rest], s[rest], e[rest], n[rest])
+    return out, touched
 
 
-def cover(parts, min_zoom: int, max_zoom: int, start=None):
+def cover(parts, min_zoom: int, max_zoom: int, start=None, seeds: bool = False):
     """Yield ``(z, x, y)`` for every tile whose interior the polygon overlaps.
 
     ``start`` optionally gives the candidate tiles at ``min_zoom`` (for example the
-    children of one tile), instead of every tile of the polygon's box.
+    children of one tile), instead of every tile of the polygon's box.  A tile whose edge
+    the polygon barely crosses is left out itself, but its children are still tested, since
+    the same strip is wide for them.  With ``seeds``, such tiles are yielded at ``max_zoom``
+    for a caller that goes on from there.
     """
     edges = _edges(parts)
     if len(edges) == 0:
@@ -127,14 +134,16 @@ def cover(parts, min_zoom: int, max_zoom: int, start=None):
         cx, cy = np.meshgrid(xs, ys, indexing="ij")
         cx, cy = cx.ravel(), cy.ravel()
     while True:
-        keep = _holds(edges, z, cx, cy)
-        cx, cy = cx[keep], cy[keep]
-        for a, b in zip(cx.tolist(), cy.tolist()):
+        keep, touched = _holds(edges, z, cx, cy)
+        if seeds and z == max_zoom:
+            keep = touched
+        for a, b in zip(cx[keep].tolist(), cy[keep].tolist()):
             yield z, a, b
+        cx, cy = cx[touched], cy[touched]
         if z == max_zoom or len(cx) == 0:
             return
         z += 1
-        # Children of kept tiles, limited to the polygon's box at the new zoom.
+        # Children of touched tiles, limited to the polygon's box at the new zoom.
         kx = np.concatenate((2 * cx, 2 * cx + 1, 2 * cx, 2 * cx + 1))
         ky = np.concatenate((2 * cy, 2 * cy, 2 * cy + 1, 2 * cy + 1))
         inside = (

@@ -54,8 +54,8 @@ def last_segment(key: Column) -> Column:
 
 
 def strip_extension(name: Column) -> Column:
-    """The name without its last extension; a leading dot does not start an extension."""
-    return F.regexp_replace(name, r"(?<=[^/.])\.[^./]*$", "")
+    """The name without what follows its last dot; a dot at the start stays."""
+    return F.regexp_replace(name, r"(?<=[^/])\.[^./]*$", "")
 
 
 def stem(name: Column) -> Column:

@@ -70,19 +70,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, cluster-visible folder for checkpoints and intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir``, else the context's
-    checkpoint folder).  A session running with a local master and neither setting
-    gets a fresh temporary folder, since everything then runs on one machine; any
-    other session must name a folder that every executor can reach.
+    It is read from the session (``spark.checkpoint.dir``, else the context's checkpoint
+    folder) and must be one that every executor can reach.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -109,17 +102,12 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` over at least ``spark.sql.shuffle.partitions`` partitions.
+    """``df`` hash-partitioned by ``keys`` over ``spark.sql.shuffle.partitions`` partitions.
 
     Python-heavy stages (simplification, tile covers, encoding) run one task per
-    partition; a small or freshly written input can arrive as a single partition, so
-    it is hash-partitioned by ``keys`` first.  Large inputs already have enough
-    partitions and pass through without a shuffle.
+    partition, and a freshly written input can arrive as a single one.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys) if keys else df.repartition(n)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

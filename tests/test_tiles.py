@@ -67,3 +67,14 @@ def test_tiles_decode_with_one_feature_per_piece(spark, scratch_dir):
         raise AssertionError("an existing tile folder must be refused")
     except FileExistsError:
         pass
+
+
+def test_thin_strips_past_coarse_borders_are_found():
+    """Boxes that reach a fifth of a zoom-14 tile past a border of zoom 3 to 12."""
+    for border in range(3, 13):
+        x14 = (5 * 2 ** (border - 3) // 2 + 1) * 2 ** (14 - border)  # a tile border of that zoom
+        width = 360 / 2**14
+        west, east = x14 * width - 180 - 2.5 * width, x14 * width - 180 + 0.2 * width
+        ring = np.array([[west, 10.0], [east, 10.0], [east, 10.01], [west, 10.01], [west, 10.0]])
+        got = {x for z, x, _ in TL.cover([[ring]], 3, 14) if z == 14}
+        assert got == {x14 - 3, x14 - 2, x14 - 1, x14}, border
