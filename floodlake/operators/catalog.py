@@ -183,13 +183,18 @@ def document_records(listing: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFr
     ).drop("_rp_text")
 
 
-def document_table(listing: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def document_table(listing: DataFrame, bucket: str = DEFAULT_BUCKET, columns: list[str] | None = None) -> DataFrame:
     """``document_records`` for every current document, written once and read back.
 
     JSON parsing is the costliest step of every catalog job; materialising its result
-    means filters on derived columns never re-run it.
+    means filters on derived columns never re-run it.  With ``columns``, only these,
+    ``s3_key`` and ``status`` are derived and written, so a job that needs no flood
+    shape neither parses nor stores one.
     """
-    return cut_lineage(document_records(listing, bucket).drop("doc", "_texts"), "documents")
+    records = document_records(listing, bucket).drop("doc", "_texts")
+    if columns is not None:
+        records = records.select(*dict.fromkeys(["s3_key", "status", *columns]))
+    return cut_lineage(records, "documents")
 
 
 def record_documents(table: DataFrame) -> DataFrame:
@@ -203,7 +208,7 @@ def disambiguate(records: DataFrame) -> DataFrame:
     id_col = F.when(F.col("rank") == 1, F.col("base_id")).otherwise(
         F.concat(F.col("base_id"), F.lit("__"), F.col("rank").cast("string"))
     )
-    return ranked.withColumn("id", id_col).withColumn("feature_id", F.col("id"))
+    return ranked.withColumn("id", id_col)
 
 
 CATALOG_COLUMNS = [
@@ -214,6 +219,11 @@ CATALOG_COLUMNS = [
 ]
 
 
+def repeated_fields() -> dict[str, Column]:
+    """Published fields that say again what a numbered record already has, or never vary."""
+    return {"feature_id": F.col("id"), "site_id": F.col("site"), "geom_version": F.lit(1)}
+
+
 def catalog_records(listing: DataFrame, bucket: str = DEFAULT_BUCKET, keep_geometry: bool = True) -> DataFrame:
     """The catalog: one row per parseable current metadata document, with a unique id.
 
@@ -226,7 +236,7 @@ def catalog_records(listing: DataFrame, bucket: str = DEFAULT_BUCKET, keep_geome
 def catalog_from_documents(table: DataFrame, keep_geometry: bool = True) -> DataFrame:
     """Number the records of a materialised document table into the catalog."""
     recs = disambiguate(record_documents(table).drop("failed_text", "error_kind"))
-    recs = recs.withColumn("site_id", F.col("site")).withColumn("geom_version", F.lit(1))
+    recs = recs.withColumns(repeated_fields())
     if not keep_geometry:
         recs = recs.drop("geometry")
     return recs

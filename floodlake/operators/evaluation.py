@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from floodlake.functions import crs as K
 from floodlake.functions import geometry as G
 from floodlake.operators import rasters
+from floodlake.session import spread
 
 METHODS = {"aoi": "AOI", "smallest_extent": "smallest_extent", "convex_hull": "convex_hull"}
 NODATA = rasters.NODATA
@@ -394,17 +395,26 @@ BUILDING_CELL_DEG = 0.05
 
 
 def building_centroids(buildings: DataFrame) -> DataFrame:
-    """Valid footprints with their planar centroid (own system) and lon/lat."""
+    """Valid footprints with their planar centroid as lon/lat and, in ``places``, per system.
+
+    Conversions are costly and there are few systems, so each centroid is converted once
+    here and not once per run.  Footprints are spread first, as they can arrive in one partition.
+    """
     parts = G.polygon_parts(F.col("geojson"))
     head_type = G.geometry_type(F.col("geojson"))
     usable = (head_type == "Polygon") & F.exists(parts, lambda p: F.exists(p, lambda r: F.size(r) >= 4))
-    b = buildings.filter(K.is_supported(F.col("crs"))).withColumn("_parts", F.when(usable, parts)).filter(
+    b = spread(buildings.filter(K.is_supported(F.col("crs"))), "building_id").withColumn("_parts", F.when(usable, parts)).filter(
         F.col("_parts").isNotNull()
     )
     m = G.planar_measure(F.struct(F.lit("Polygon").alias("type"), F.col("_parts").alias("parts")))
-    b = b.select("building_id", "crs", m["cx"].alias("bx"), m["cy"].alias("by")).filter(F.col("bx").isNotNull())
-    lon, lat = K.to_lonlat(F.col("crs"), F.col("bx"), F.col("by"))
-    return b.select("*", lon.alias("lon"), lat.alias("lat"))
+    b = b.select("building_id", "crs", m.alias("_m")).filter(F.col("_m.cx").isNotNull())
+    b = b.select("building_id", "crs", F.struct(F.col("_m.cx").alias("a"), F.col("_m.cy").alias("b")).alias("own"))
+    b = b.select("*", K.lonlat_struct(F.col("crs"), F.col("own")).alias("_p"))
+    places = [
+        F.when(F.col("crs") == s, F.col("own")).otherwise(K.projected_struct(F.lit(s), F.col("_p"))).alias(s)
+        for s in K.SUPPORTED
+    ]
+    return b.select("building_id", F.col("_p.a").alias("lon"), F.col("_p.b").alias("lat"), F.struct(*places).alias("places"))
 
 
 def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame, ok_runs: DataFrame) -> DataFrame:
@@ -437,11 +447,11 @@ def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame,
         "*", F.explode(F.sequence("gy0", "gy1")).alias("gy")
     )
     pairs = bc.join(run_cells, ["gx", "gy"])
-    x, y = K.convert(F.col("crs"), F.col("target_crs_eff"), F.col("bx"), F.col("by"))
-    located = pairs.select(
+    at = F.coalesce(*[F.when(F.col("target_crs_eff") == s, F.col("places").getField(s)) for s in K.SUPPORTED])
+    located = pairs.select("run_id", "building_id", "t_x0", "t_y0", "t_res", at.alias("at")).select(
         "run_id", "building_id",
-        F.floor((x - F.col("t_x0")) / F.col("t_res")).cast("int").alias("tx"),
-        F.floor((F.col("t_y0") - y) / F.col("t_res")).cast("int").alias("ty"),
+        F.floor((F.col("at.a") - F.col("t_x0")) / F.col("t_res")).cast("int").alias("tx"),
+        F.floor((F.col("t_y0") - F.col("at.b")) / F.col("t_res")).cast("int").alias("ty"),
     )
     hit = located.join(labels, ["run_id", "tx", "ty"])
     counts = hit.groupBy("run_id").agg(

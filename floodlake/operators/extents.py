@@ -23,6 +23,11 @@ EXTENT_PROPERTIES = [
     "feature_id", "site_id", "tier", "event_date", "event_ts", "metadata_url", "s3_prefix", "geom_version",
     "resolution_m", "huc8", "state", "basin", "source", "access_rights", "centroid", "bbox", "return_period",
 ]
+# Catalog fields that an extent feature's properties come from.
+SOURCE_FIELDS = [
+    "site", "tier", "date_ymd", "event_ts", "json_url", "s3_prefix", "resolution_m", "huc8", "state", "basin", "source",
+    "access_rights", "centroid", "return_period",
+]
 
 
 def with_shapes(catalog: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each public function takes ``(spark, root)``, where ``root`` holds the input tables as
 ``<name>.parquet``, and returns a DataFrame.  The document table (current versions,
-parse outcome and every derived field) is computed once per call and written to the
-session's checkpoint folder, so the JSON parsing never runs twice inside one job.
+parse outcome and the derived fields that the job reads) is computed once per call and
+written to the session's checkpoint folder, so the JSON parsing never runs twice inside
+one job.
 """
 
 from __future__ import annotations
@@ -28,6 +29,15 @@ SELECTED_END = dt.date(1998, 12, 31)
 SELECTED_RETURN_PERIODS = [100]
 # Date used as the upper facet bound when no observed flood is dated.
 FACET_TODAY = dt.date(2027, 1, 1)
+# Catalog fields that the selection and the display table read.
+SELECTION_FIELDS = ["tier", "date_ymd", "return_period"]
+TABLE_FIELDS = [
+    "tier", "date_ymd", "event_ts", "basin", "state", "resolution_m", "huc8", "quality", "tif_url", "json_url",
+]
+DETAIL_FIELDS = [
+    "tier", "huc2", "huc4", "huc6", "huc8", "huc12", "date_ymd", "date_of_flood", "return_period", "basin", "quality",
+    "tif_url", "gpkg_url", "json_url", "references",
+]
 # Catalog prefix in the bucket.
 CATALOG_PREFIX = "FIM_Database/"
 # Snapshot time of the refresh example.
@@ -38,13 +48,17 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fim_docs")
 
 
-def documents(spark: SparkSession, root: str, bucket: str = BUCKET) -> DataFrame:
+def documents(
+    spark: SparkSession, root: str, columns: list[str] | None = None, bucket: str = BUCKET
+) -> DataFrame:
     """Every current metadata document with its outcome and derived fields (materialised)."""
-    return C.document_table(listing(spark, root), bucket)
+    return C.document_table(listing(spark, root), bucket, columns)
 
 
-def catalog(spark: SparkSession, root: str, bucket: str = BUCKET) -> DataFrame:
-    return C.catalog_from_documents(documents(spark, root, bucket))
+def catalog(spark: SparkSession, root: str, columns: list[str] | None = None, bucket: str = BUCKET) -> DataFrame:
+    """The numbered catalog; with ``columns``, only these fields beside ids, key and site."""
+    needed = None if columns is None else ["base_id", "site", *columns]
+    return C.catalog_from_documents(documents(spark, root, needed, bucket))
 
 
 def selection(cat: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def build_and_publish(spark: SparkSession, root: str, out: str, bucket: str = BU
     from floodlake.operators import extents as X
     from floodlake.session import cut_lineage
 
-    table = documents(spark, root, bucket)
+    table = documents(spark, root, bucket=bucket)
     cat = cut_lineage(C.catalog_from_documents(table), "catalog")
     errors = metadata.error_rows(table)
     extras = {}
@@ -123,30 +137,35 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return records.select(*READ_BACK_COLUMNS)
 
 
-def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Keys whose current version is new or changed since the snapshot cutoff.
+def refresh(spark: SparkSession, root: str, cutoff: dt.datetime = REFRESH_CUTOFF) -> tuple[str, DataFrame]:
+    """Merge what was listed after ``cutoff`` into the catalog of what was listed before.
 
-    The refresh also merges them into the catalog: the snapshot (rows listed up to
-    the cutoff) is the first committed state, the later rows are upserted as one
-    batch (ids renumbered only within touched base ids), and a manifest records the
-    cutoff.
+    The snapshot is the first committed state; the later rows are upserted as one batch
+    (ids renumbered only within touched base ids), and the manifest records the cutoff.
+    Returns the published folder and the changed keys.
     """
-    from floodlake.operators import refresh
+    from floodlake.operators import refresh as changes
     from floodlake.streaming import catalog_ingest
 
     rows = listing(spark, root)
-    cutoff = F.lit(REFRESH_CUTOFF)
     state_root = scratch_path(spark, "refresh")
-    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") <= cutoff), 0, state_root)
-    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") > cutoff), 1, state_root)
+    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") <= F.lit(cutoff)), 0, state_root)
+    catalog_ingest.upsert_batch(rows.filter(F.col("listed_at") > F.lit(cutoff)), 1, state_root)
     merged = catalog_ingest.current_state(spark, state_root)
+    records = merged.filter(F.col("status") != "error").withColumns(C.repeated_fields())
+    out = state_root + "/published"
     published.publish(
-        merged.filter(F.col("status") != "error"),
+        C.publishable(records),
         catalog_ingest.error_table(spark, state_root),
-        state_root + "/published",
-        notes={"cutoff": REFRESH_CUTOFF.strftime("%Y-%m-%dT%H:%M:%SZ")},
+        out,
+        notes={"cutoff": cutoff.strftime("%Y-%m-%dT%H:%M:%SZ")},
     )
-    return refresh.changed_keys(rows, REFRESH_CUTOFF)
+    return out, changes.changed_keys(rows, cutoff)
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the catalog; return the keys whose current version is new or changed."""
+    return refresh(spark, root)[1]
 
 
 # ---------------------------------------------------------------- documents
@@ -164,7 +183,7 @@ def quarantine_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
-    table = documents(spark, root)
+    table = documents(spark, root, [])
     outcome = F.when(F.col("status") == "error", F.lit("error")).otherwise(F.lit("record"))
     return R.ingest_report(table.select("s3_key", outcome.alias("outcome")))
 
@@ -179,114 +198,115 @@ def alias_usage_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- derived fields
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return C.record_documents(documents(spark, root))
+def _records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return C.record_documents(documents(spark, root, list(columns))).select("s3_key", *columns)
 
 
 def derive_identity(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", "tier", "site", "s3_prefix", "base_id")
+    return _records(spark, root, "tier", "site", "s3_prefix", "base_id")
 
 
 def disambiguate_ids(spark: SparkSession, root: str) -> DataFrame:
-    return catalog(spark, root).select("s3_key", "id", "feature_id", "rank")
+    return catalog(spark, root, []).select("s3_key", "id", "feature_id", "rank")
 
 
 def derive_event_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", "date_of_flood", "date_ymd", "event_ts")
+    return _records(spark, root, "date_of_flood", "date_ymd", "event_ts")
 
 
 def derive_return_periods(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).filter(F.col("tier") == C.SYNTHETIC_TIER).select("s3_key", "return_period")
+    synthetic = _records(spark, root, "tier", "return_period").filter(F.col("tier") == C.SYNTHETIC_TIER)
+    return synthetic.select("s3_key", "return_period")
 
 
 def derive_asset_links(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", "json_url", "tif_url", "gpkg_url")
+    return _records(spark, root, "json_url", "tif_url", "gpkg_url")
 
 
 def derive_locations(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", "centroid", "bbox")
+    return _records(spark, root, "centroid", "bbox")
 
 
 def resolve_descriptive_fields(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select(
-        "s3_key", "file_name", "state", "basin", "source", "access_rights", "quality", "resolution_m", "resolution_raw"
+    return _records(
+        spark, root, "file_name", "state", "basin", "source", "access_rights", "quality", "resolution_m", "resolution_raw"
     )
 
 
 def resolve_huc_codes(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", *[k.lower() for k in fl.HUC_KEYS])
+    return _records(spark, root, *[k.lower() for k in fl.HUC_KEYS])
 
 
 def resolve_references(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root).select("s3_key", "references")
+    return _records(spark, root, "references")
 
 
 def duplicate_id_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.duplicate_id_report(_records(spark, root))
+    return R.duplicate_id_report(_records(spark, root, "base_id"))
 
 
 # ---------------------------------------------------------------- map page
 
 def filter_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return selection(catalog(spark, root)).select("id", "s3_key", "tier")
+    return selection(catalog(spark, root, SELECTION_FIELDS)).select("id", "s3_key", "tier")
 
 
 def records_table(spark: SparkSession, root: str) -> DataFrame:
-    return P.records_table(catalog(spark, root)).drop("id")
+    return P.records_table(catalog(spark, root, TABLE_FIELDS)).drop("id")
 
 
 PAGE = 3
 
 
 def page_records(spark: SparkSession, root: str) -> DataFrame:
-    table = P.records_table(catalog(spark, root))
+    table = P.records_table(catalog(spark, root, TABLE_FIELDS))
     return P.page_records(table, PAGE).select("position", "s3_key", "date_key", "date", "state", "platform", "pages")
 
 
 def browse_catalog(spark: SparkSession, root: str) -> DataFrame:
-    table = P.records_table(selection(catalog(spark, root)))
+    table = P.records_table(selection(catalog(spark, root, SELECTION_FIELDS + TABLE_FIELDS)))
     return P.page_records(table, 0).select(
         "position", "id", "s3_key", "date_key", "date", "river_basin", "platform", "pages"
     )
 
 
 def record_details(spark: SparkSession, root: str) -> DataFrame:
-    return P.record_details(catalog(spark, root))
+    return P.record_details(catalog(spark, root, DETAIL_FIELDS))
 
 
 def marker_points(spark: SparkSession, root: str) -> DataFrame:
-    return P.marker_points(catalog(spark, root))
+    return P.marker_points(catalog(spark, root, ["tier", "centroid"]))
 
 
 CLUSTER_ZOOM = 6
 
 
 def cluster_markers(spark: SparkSession, root: str) -> DataFrame:
-    return P.cluster_markers(P.marker_points(catalog(spark, root)), CLUSTER_ZOOM)
+    return P.cluster_markers(marker_points(spark, root), CLUSTER_ZOOM)
 
 
 def catalog_facets(spark: SparkSession, root: str) -> DataFrame:
-    return P.catalog_facets(catalog(spark, root), FACET_TODAY)
+    return P.catalog_facets(catalog(spark, root, SELECTION_FIELDS), FACET_TODAY)
 
 
 def selection_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    return P.selection_fingerprint(selection(catalog(spark, root)))
+    return P.selection_fingerprint(selection(catalog(spark, root, SELECTION_FIELDS)))
 
 
 def legend_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return P.legend_tiers(selection(catalog(spark, root)))
+    return P.legend_tiers(selection(catalog(spark, root, SELECTION_FIELDS)))
 
 
 def site_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.site_summary(catalog(spark, root))
+    return R.site_summary(catalog(spark, root, SELECTION_FIELDS))
 
 
 def maps_by_huc8(spark: SparkSession, root: str) -> DataFrame:
-    return R.maps_by_huc8(catalog(spark, root))
+    return R.maps_by_huc8(catalog(spark, root, ["huc8", "tier", "date_ymd"]))
 
 
 def return_periods_by_huc8(spark: SparkSession, root: str) -> DataFrame:
-    return R.return_periods_by_huc8(catalog(spark, root))
+    return R.return_periods_by_huc8(catalog(spark, root, ["huc8", "tier", "return_period"]))
 
 
 # ---------------------------------------------------------------- inventory

@@ -34,13 +34,13 @@ VIEWPORT_ZOOM = 9
 CLICK_CELL_DEG = 0.1
 
 
-def shapes(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog records with a usable flood shape (``feature_id = id``)."""
-    return X.with_shapes(cat.catalog(spark, root))
+def shapes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Catalog records with a usable flood shape (``feature_id = id``) and these fields."""
+    return X.with_shapes(cat.catalog(spark, root, ["geometry", *columns]))
 
 
 def simplified(spark: SparkSession, root: str) -> DataFrame:
-    feats, _ = X.build_extents(shapes(spark, root))
+    feats, _ = X.build_extents(shapes(spark, root, *X.SOURCE_FIELDS))
     return cut_lineage(feats, "extents")
 
 
@@ -62,20 +62,20 @@ def build_extents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_extents(spark: SparkSession, root: str) -> DataFrame:
-    c = cat.catalog(spark, root)
+    c = cat.catalog(spark, root, ["geometry", *ENRICH_FIELDS])
     feats = cut_lineage(X.simplify(X.with_shapes(c)), "simplified").filter(F.col("geom").isNotNull())
     return X.enrich(feats.select("feature_id"), c, ENRICH_FIELDS)
 
 
 def prepare_tile_features(spark: SparkSession, root: str) -> DataFrame:
     """Extent features conformed for tiling, with the requested catalog fields."""
-    c = cat.catalog(spark, root)
+    c = cat.catalog(spark, root, ["geometry", *X.SOURCE_FIELDS, *ENRICH_FIELDS])
     feats, _ = X.build_extents(X.with_shapes(c))
     return X.prepare_for_tiles(X.enrich(feats, c, ENRICH_FIELDS), ENRICH_FIELDS)
 
 
 def _layer_features(spark: SparkSession, root: str) -> DataFrame:
-    return shapes(spark, root).select("feature_id", "tier", "event_ts")
+    return shapes(spark, root, "tier", "event_ts").select("feature_id", "tier", "event_ts")
 
 
 def filter_tile_features(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def cap_by_zoom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewport_features(spark: SparkSession, root: str) -> DataFrame:
-    s = shapes(spark, root)
+    s = shapes(spark, root, "tier", "event_ts")
     m = X.measure(s)
     w, so, e, n = VIEWPORT
     in_view = (F.col("west") <= e) & (F.col("east") >= w) & (F.col("south") <= n) & (F.col("north") >= so)
@@ -205,7 +205,7 @@ def write_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def build_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Tile build end to end: extents joined with catalog fields, conformed, cut, written."""
-    c = cat.catalog(spark, root)
+    c = cat.catalog(spark, root, ["geometry", *X.SOURCE_FIELDS, *ENRICH_FIELDS])
     feats, _ = X.build_extents(X.with_shapes(c))
     conformed = cut_lineage(X.prepare_for_tiles(X.enrich(feats, c, ENRICH_FIELDS), ENRICH_FIELDS), "tile-features")
     pairs = cut_lineage(TI.pyramid(conformed), "tile-pairs")

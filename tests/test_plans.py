@@ -4,9 +4,11 @@ import os
 
 from floodlake.operators import catalog as C
 from floodlake.operators import presentation as P
+from floodlake.plans import catalog as cat
 from floodlake.plans import extents as ex
 from floodlake.plans import search as se
 from floodlake.session import read_table
+from floodlake.sources import published
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 PAIRWISE = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -37,3 +39,21 @@ def test_spatial_and_sidecar_joins_are_equi_joins(spark, data_dir):
         text = plan(df)
         assert not any(node in text for node in PAIRWISE)
         assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_the_watershed_report_neither_parses_nor_writes_shapes(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    written = cat.documents(spark, root, ["huc8", "tier", "date_ymd"])
+    assert written.columns == ["s3_key", "status", "huc8", "tier", "date_ymd"]
+    records = C.document_records(read_table(spark, root, "fim_docs")).select("s3_key", "status", "huc8", "tier", "date_ymd")
+    assert "coordinates" not in plan(records)
+    assert "coordinates" in plan(C.document_records(read_table(spark, root, "fim_docs")).select("geometry"))
+
+
+def test_the_refreshed_catalog_reads_back_with_every_field(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    published_root, _ = cat.refresh(spark, root)
+    records, _, manifest = published.read_published(spark, published_root)
+    whole = C.publishable(cat.catalog(spark, root))
+    assert manifest["notes"]["cutoff"] and records.count() > 0
+    assert records.select(*whole.columns).exceptAll(whole).isEmpty() and whole.exceptAll(records.select(*whole.columns)).isEmpty()
