@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from floodlake.functions import crs as K
 from floodlake.functions import geometry as G
 from floodlake.operators import rasters
-from floodlake.session import spread
+from floodlake.session import cut_lineage, spread
 
 METHODS = {"aoi": "AOI", "smallest_extent": "smallest_extent", "convex_hull": "convex_hull"}
 NODATA = rasters.NODATA
@@ -399,6 +399,8 @@ def building_centroids(buildings: DataFrame) -> DataFrame:
 
     Conversions are costly and there are few systems, so each centroid is converted once
     here and not once per run.  Footprints are spread first, as they can arrive in one partition.
+    Both steps are written, as the optimizer would else copy their long expressions into the
+    filters that later joins push down.
     """
     parts = G.polygon_parts(F.col("geojson"))
     head_type = G.geometry_type(F.col("geojson"))
@@ -407,14 +409,15 @@ def building_centroids(buildings: DataFrame) -> DataFrame:
         F.col("_parts").isNotNull()
     )
     m = G.planar_measure(F.struct(F.lit("Polygon").alias("type"), F.col("_parts").alias("parts")))
-    b = b.select("building_id", "crs", m.alias("_m")).filter(F.col("_m.cx").isNotNull())
+    b = cut_lineage(b.select("building_id", "crs", m.alias("_m")), "centroids").filter(F.col("_m.cx").isNotNull())
     b = b.select("building_id", "crs", F.struct(F.col("_m.cx").alias("a"), F.col("_m.cy").alias("b")).alias("own"))
     b = b.select("*", K.lonlat_struct(F.col("crs"), F.col("own")).alias("_p"))
     places = [
         F.when(F.col("crs") == s, F.col("own")).otherwise(K.projected_struct(F.lit(s), F.col("_p"))).alias(s)
         for s in K.SUPPORTED
     ]
-    return b.select("building_id", F.col("_p.a").alias("lon"), F.col("_p.b").alias("lat"), F.struct(*places).alias("places"))
+    placed = b.select("building_id", F.col("_p.a").alias("lon"), F.col("_p.b").alias("lat"), F.struct(*places).alias("places"))
+    return cut_lineage(placed, "building-places")
 
 
 def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame, ok_runs: DataFrame) -> DataFrame:
