@@ -23,6 +23,15 @@ GEOMETRY_DDL = "struct<type:string,parts:array<array<array<array<double>>>>>"
 _HEAD = "struct<type:string,coordinates:string>"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound variable).
+
+    Measures and conversions reuse intermediate values several times; binding them to a
+    lambda variable keeps the expression tree linear instead of copying sub-trees.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def polygon_parts(geojson_text: Column) -> Column:
     """Parts of a GeoJSON Polygon or MultiPolygon given as JSON text, else null.
 
@@ -91,20 +100,21 @@ def _ring_sums(ring: Column) -> Column:
     products small (projected coordinates are in the millions); the moments are
     shifted back exactly (M = M' + o·A).
     """
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), n - 2)
     ox, oy = ring[0][0], ring[0][1]
-    local = F.aggregate(
-        idx,
-        F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy")),
-        lambda acc, i: _accumulate(
-            acc, F.array(ring[i][0] - ox, ring[i][1] - oy), F.array(ring[i + 1][0] - ox, ring[i + 1][1] - oy)
+    zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
+    local = let(
+        F.transform(ring, lambda q: F.array(q[0] - ox, q[1] - oy)),
+        lambda r: F.aggregate(
+            F.sequence(F.lit(0), F.size(r) - 2), zero, lambda acc, i: _accumulate(acc, r[i], r[i + 1])
         ),
     )
-    return F.struct(
-        local["a2"].alias("a2"),
-        (local["cx"] + 3.0 * ox * local["a2"]).alias("cx"),
-        (local["cy"] + 3.0 * oy * local["a2"]).alias("cy"),
+    return let(
+        local,
+        lambda m: F.struct(
+            m["a2"].alias("a2"),
+            (m["cx"] + 3.0 * ox * m["a2"]).alias("cx"),
+            (m["cy"] + 3.0 * oy * m["a2"]).alias("cy"),
+        ),
     )
 
 
@@ -134,7 +144,7 @@ def planar_measure(geom: Column) -> Column:
     )
     per_ring = F.transform(
         rings,
-        lambda t: F.struct(t["role"].alias("role"), _ring_sums(_closed(t["ring"])).alias("s")),
+        lambda t: F.struct(t["role"].alias("role"), let(_closed(t["ring"]), _ring_sums).alias("s")),
     )
     total = F.aggregate(
         per_ring,
@@ -147,10 +157,13 @@ def planar_measure(geom: Column) -> Column:
     )
     return F.when(
         geom.isNotNull(),
-        F.struct(
-            total["a"].alias("area"),
-            F.when(total["a"] != 0, total["mx"] / total["a"]).alias("cx"),
-            F.when(total["a"] != 0, total["my"] / total["a"]).alias("cy"),
+        let(
+            total,
+            lambda t: F.struct(
+                t["a"].alias("area"),
+                F.when(t["a"] != 0, t["mx"] / t["a"]).alias("cx"),
+                F.when(t["a"] != 0, t["my"] / t["a"]).alias("cy"),
+            ),
         ),
     )
 
@@ -171,15 +184,14 @@ def point_in_geometry(geom: Column, x: Column, y: Column) -> Column:
         lambda p: F.aggregate(
             p,
             F.lit(0),
-            lambda acc, r: acc + F.when(_crossings_odd(r, x, y), F.lit(1)).otherwise(F.lit(0)),
+            lambda acc, r: acc + F.when(let(_closed(r), lambda c: _crossings_odd(c, x, y)), F.lit(1)).otherwise(F.lit(0)),
         )
         % 2
         == 1,
     )
 
 
-def _crossings_odd(ring: Column, x: Column, y: Column) -> Column:
-    r = _closed(ring)
+def _crossings_odd(r: Column, x: Column, y: Column) -> Column:
     n = F.size(r)
     crossings = F.aggregate(
         F.sequence(F.lit(0), n - 2),

@@ -120,13 +120,12 @@ def _rect_corners(prefix: str, target: Column) -> Column:
     x1 = x0 + F.col(f"{prefix}_width") * F.col(f"{prefix}_res")
     y1 = y0 - F.col(f"{prefix}_height") * F.col(f"{prefix}_res")
     src = F.col(f"{prefix}_crs")
-    return F.array(*[K.convert_struct(src, target, x, y) for x, y in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))])
+    return F.array(*[K.place_in(target, K.places(src, x, y)) for x, y in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))])
 
 
 def _convert_parts(parts: Column, src: Column, dst: Column) -> Column:
     def vertex(q):
-        x, y = K.convert(src, dst, q[0], q[1])
-        return F.array(x, y)
+        return G.let(K.convert_struct(src, dst, q[0], q[1]), lambda v: F.array(v["a"], v["b"]))
 
     return F.when(src == dst, parts).otherwise(
         F.transform(parts, lambda p: F.transform(p, lambda r: F.transform(r, vertex)))
@@ -143,7 +142,8 @@ def _rectangle(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column
 def domains(checked: DataFrame) -> DataFrame:
     """Per 'ok' run: the domain polygon in the target system, its area and bounds.
 
-    Adds ``target_crs_eff``, ``dom`` (parts), ``domain_area`` and the bounds.
+    Adds ``target_crs_eff``, ``dom`` (parts), ``domain_area``, the bounds, and ``origin``,
+    the benchmark grid's upper left corner in the target system.
     """
     ok = checked.filter(F.col("status") == "ok")
     target = F.coalesce(F.col("target_crs"), F.col("b_crs"))
@@ -183,14 +183,14 @@ def domains(checked: DataFrame) -> DataFrame:
         .when(method == "smallest_extent", inter)
         .when(method == "convex_hull", hull)
     )
-    staged = ok.withColumn("dom", dom).drop("_bc", "_mc", "_ix0", "_iy0", "_ix1", "_iy1", "_c8", "_hull")
+    staged = ok.withColumn("dom", dom).withColumn("origin", F.col("_bc")[0]).drop("_bc", "_mc", "_ix0", "_iy0", "_ix1", "_iy1", "_c8", "_hull")
     geom = F.struct(F.lit("MultiPolygon").alias("type"), F.col("dom").alias("parts"))
-    measure = G.planar_measure(geom)
-    b = G.bounds(geom)
+    measured = staged.withColumn("_area", G.planar_measure(geom)["area"]).withColumn("_b", G.bounds(geom))
+    b = F.col("_b")
     empty = F.size(F.flatten(F.flatten(F.col("dom")))) == 0
-    return staged.select(
-        "*",
-        F.when(empty, F.lit(0.0)).otherwise(measure["area"]).alias("domain_area"),
+    return measured.select(
+        *staged.columns,
+        F.when(empty, F.lit(0.0)).otherwise(F.col("_area")).alias("domain_area"),
         F.when(~empty, b[0]).alias("xmin"),
         F.when(~empty, b[1]).alias("ymin"),
         F.when(~empty, b[2]).alias("xmax"),
@@ -202,13 +202,11 @@ def domains(checked: DataFrame) -> DataFrame:
 
 def target_grids(doms: DataFrame) -> DataFrame:
     """Target grid parameters per run: system, cell size and origin."""
-    t = F.col("target_crs_eff")
-    ox, oy = K.convert(F.col("b_crs"), t, F.col("b_x0"), F.col("b_y0"))
     return doms.select(
         "*",
         F.coalesce(F.col("target_res"), F.greatest(F.col("b_res"), F.col("m_res"))).alias("t_res"),
-        ox.alias("t_x0"),
-        oy.alias("t_y0"),
+        F.col("origin.a").alias("t_x0"),
+        F.col("origin.b").alias("t_y0"),
     )
 
 
@@ -395,7 +393,7 @@ BUILDING_CELL_DEG = 0.05
 
 
 def building_centroids(buildings: DataFrame) -> DataFrame:
-    """Valid footprints with their planar centroid as lon/lat and, in ``places``, per system.
+    """Valid footprints with their planar centroid in every supported system, as ``places``.
 
     Conversions are costly and there are few systems, so each centroid is converted once
     here and not once per run.  Footprints are spread first, as they can arrive in one partition.
@@ -410,13 +408,7 @@ def building_centroids(buildings: DataFrame) -> DataFrame:
     )
     m = G.planar_measure(F.struct(F.lit("Polygon").alias("type"), F.col("_parts").alias("parts")))
     b = cut_lineage(b.select("building_id", "crs", m.alias("_m")), "centroids").filter(F.col("_m.cx").isNotNull())
-    b = b.select("building_id", "crs", F.struct(F.col("_m.cx").alias("a"), F.col("_m.cy").alias("b")).alias("own"))
-    b = b.select("*", K.lonlat_struct(F.col("crs"), F.col("own")).alias("_p"))
-    places = [
-        F.when(F.col("crs") == s, F.col("own")).otherwise(K.projected_struct(F.lit(s), F.col("_p"))).alias(s)
-        for s in K.SUPPORTED
-    ]
-    placed = b.select("building_id", F.col("_p.a").alias("lon"), F.col("_p.b").alias("lat"), F.struct(*places).alias("places"))
+    placed = b.select("building_id", K.places("crs", "_m.cx", "_m.cy").alias("places"))
     return cut_lineage(placed, "building-places")
 
 
@@ -428,16 +420,15 @@ def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame,
     """
     cell = BUILDING_CELL_DEG
     bc = building_centroids(buildings).select(
-        "*", F.floor(F.col("lon") / cell).cast("long").alias("gx"), F.floor(F.col("lat") / cell).cast("long").alias("gy")
+        "*",
+        F.floor(F.col("places.`EPSG:4326`.a") / cell).cast("long").alias("gx"),
+        F.floor(F.col("places.`EPSG:4326`.b") / cell).cast("long").alias("gy"),
     )
     g = grids_t.filter(F.col("xmin").isNotNull())
     t = F.col("target_crs_eff")
-    corners = [K.to_lonlat(t, x, y) for x, y in (
-        (F.col("xmin"), F.col("ymin")), (F.col("xmax"), F.col("ymin")),
-        (F.col("xmin"), F.col("ymax")), (F.col("xmax"), F.col("ymax")),
-    )]
-    lons = F.array(*[c[0] for c in corners])
-    lats = F.array(*[c[1] for c in corners])
+    corners = [K.places(t, x, y)["EPSG:4326"] for x in ("xmin", "xmax") for y in ("ymin", "ymax")]
+    g = g.withColumn("_corners", F.array(*corners))
+    lons, lats = F.col("_corners.a"), F.col("_corners.b")
     # Pad by one cell so that conversions between systems never lose an edge building.
     span = g.select(
         "run_id", "target_crs_eff", "t_x0", "t_y0", "t_res",
@@ -450,7 +441,7 @@ def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame,
         "*", F.explode(F.sequence("gy0", "gy1")).alias("gy")
     )
     pairs = bc.join(run_cells, ["gx", "gy"])
-    at = F.coalesce(*[F.when(F.col("target_crs_eff") == s, F.col("places").getField(s)) for s in K.SUPPORTED])
+    at = K.place_in(F.col("target_crs_eff"), F.col("places"))
     located = pairs.select("run_id", "building_id", "t_x0", "t_y0", "t_res", at.alias("at")).select(
         "run_id", "building_id",
         F.floor((F.col("at.a") - F.col("t_x0")) / F.col("t_res")).cast("int").alias("tx"),
