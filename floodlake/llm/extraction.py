@@ -1,8 +1,9 @@
 """Main text of web pages: flat text blocks, classified by a small decision tree.
 
 A page is cut into text blocks at its block-level tags.  Each block is described by its
-words and link density, those of its neighbours, and where it stands on the page.  A
-decision tree trained on the small table below says which blocks belong to the article.
+words and link density, those of its neighbours, and what the tags and names around it say,
+weighed by how much of the page's text they cover.  A decision tree trained on the small
+table below says which blocks belong to the article.
 """
 
 from __future__ import annotations
@@ -17,29 +18,42 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from floodlake.session import prepare, read_table
 
-FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
+FEATURES = ("marked", "apart", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
-# Where a block stands: in a part that never holds the article, beside the article that
-# the page marks, on a page that marks none, or inside the marked article.
-APART, BESIDE, UNMARKED, INSIDE = range(4)
+# How much text, in words, it takes to doubt what a tag or a name says about it.
+DOUBT_WORDS = 50
 
 # Labelled blocks: the features above, then 1 for article text and 0 for anything else.
 LABELLED_BLOCKS = [
-    (INSIDE, 9, 0.0, 12, 0.0, 60, 0.0, 1), (INSIDE, 60, 0.0, 9, 0.0, 45, 0.1, 1), (INSIDE, 45, 0.1, 60, 0.0, 3, 0.0, 1),
-    (INSIDE, 3, 0.0, 45, 0.1, 80, 0.0, 1), (INSIDE, 1, 0.0, 80, 0.0, 2, 0.0, 1), (INSIDE, 2, 0.0, 1, 0.0, 8, 0.5, 1),
-    (INSIDE, 1, 0.0, 5, 1.0, 0, 0.0, 1), (INSIDE, 12, 0.9, 40, 0.0, 50, 0.0, 1), (INSIDE, 2, 1.0, 90, 0.0, 70, 0.0, 1),
-    (INSIDE, 400, 0.0, 7, 0.0, 12, 0.0, 1), (INSIDE, 30, 0.0, 0, 0.0, 0, 0.0, 1), (INSIDE, 5, 0.0, 3, 1.0, 12, 0.0, 1),
-    (APART, 5, 1.0, 0, 0.0, 1, 1.0, 0), (APART, 1, 1.0, 5, 1.0, 1, 1.0, 0), (APART, 14, 0.0, 1, 1.0, 9, 0.0, 0),
-    (APART, 120, 0.0, 60, 0.0, 10, 0.0, 0), (APART, 40, 0.1, 12, 0.0, 90, 0.0, 0), (APART, 12, 0.1, 70, 0.0, 0, 0.0, 0),
-    (APART, 3, 0.0, 1, 1.0, 8, 0.0, 0), (APART, 300, 0.0, 0, 0.0, 0, 0.0, 0), (APART, 25, 0.0, 80, 0.0, 30, 0.0, 0),
-    (BESIDE, 8, 0.0, 5, 1.0, 60, 0.0, 0), (BESIDE, 60, 0.0, 2, 1.0, 9, 0.0, 0), (BESIDE, 2, 1.0, 60, 0.0, 2, 1.0, 0),
-    (BESIDE, 20, 0.5, 70, 0.0, 0, 0.0, 0), (BESIDE, 150, 0.0, 40, 0.0, 10, 0.0, 0), (BESIDE, 1, 0.0, 0, 0.0, 3, 0.0, 0),
-    (UNMARKED, 60, 0.0, 8, 0.0, 55, 0.1, 1), (UNMARKED, 55, 0.1, 60, 0.0, 4, 0.0, 1), (UNMARKED, 30, 0.0, 5, 1.0, 40, 0.0, 1),
-    (UNMARKED, 18, 0.0, 60, 0.0, 3, 1.0, 1), (UNMARKED, 7, 0.0, 3, 1.0, 60, 0.0, 1), (UNMARKED, 3, 0.0, 50, 0.0, 70, 0.0, 1),
-    (UNMARKED, 4, 0.0, 70, 0.0, 35, 0.1, 1), (UNMARKED, 90, 0.2, 0, 0.0, 0, 0.0, 1), (UNMARKED, 16, 0.1, 25, 0.0, 20, 0.0, 1),
-    (UNMARKED, 4, 1.0, 0, 0.0, 3, 1.0, 0), (UNMARKED, 3, 1.0, 4, 1.0, 5, 0.0, 0), (UNMARKED, 2, 0.0, 3, 1.0, 4, 1.0, 0),
-    (UNMARKED, 25, 0.9, 3, 1.0, 60, 0.0, 0), (UNMARKED, 40, 0.8, 60, 0.0, 4, 0.7, 0), (UNMARKED, 5, 0.8, 70, 0.0, 2, 1.0, 0),
-    (UNMARKED, 6, 0.0, 2, 1.0, 3, 0.0, 0), (UNMARKED, 4, 0.0, 6, 0.0, 0, 0.0, 0), (UNMARKED, 8, 0.2, 4, 1.0, 5, 0.5, 0),
+    # Inside the article that the page marks.
+    (1.0, 0.0, 9, 0.0, 12, 0.0, 60, 0.0, 1), (1.0, 0.0, 60, 0.0, 9, 0.0, 45, 0.1, 1), (0.9, 0.0, 45, 0.1, 60, 0.0, 3, 0.0, 1),
+    (1.0, 0.0, 3, 0.0, 45, 0.1, 80, 0.0, 1), (0.8, 0.0, 1, 0.0, 80, 0.0, 2, 0.0, 1), (1.0, 0.0, 2, 0.0, 1, 0.0, 8, 0.5, 1),
+    (1.0, 0.0, 1, 0.0, 5, 1.0, 0, 0.0, 1), (1.0, 0.0, 12, 0.9, 40, 0.0, 50, 0.0, 1), (0.6, 0.0, 2, 1.0, 90, 0.0, 70, 0.0, 1),
+    (1.0, 0.0, 400, 0.0, 7, 0.0, 12, 0.0, 1), (1.0, 0.0, 30, 0.0, 0, 0.0, 0, 0.0, 1), (0.6, 0.0, 5, 0.0, 3, 1.0, 12, 0.0, 1),
+    # In elements that never hold the article.
+    (0.0, 2.0, 5, 1.0, 0, 0.0, 1, 1.0, 0), (-1.0, 2.0, 1, 1.0, 5, 1.0, 1, 1.0, 0), (-1.0, 2.0, 14, 0.0, 1, 1.0, 9, 0.0, 0),
+    (1.0, 2.0, 120, 0.0, 60, 0.0, 10, 0.0, 0), (0.0, 2.0, 40, 0.1, 12, 0.0, 90, 0.0, 0), (-1.0, 2.0, 12, 0.1, 70, 0.0, 0, 0.0, 0),
+    (0.0, 2.0, 3, 0.0, 1, 1.0, 8, 0.0, 0), (0.0, 2.0, 300, 0.0, 0, 0.0, 0, 0.0, 0), (1.0, 2.0, 25, 0.0, 80, 0.0, 30, 0.0, 0),
+    # In small parts that are named like menus, notices, adverts or comments.
+    (1.0, 0.9, 7, 0.0, 60, 0.0, 45, 0.0, 0), (1.0, 0.9, 25, 0.0, 80, 0.0, 0, 0.0, 0), (0.0, 0.9, 14, 0.0, 3, 1.0, 60, 0.0, 0),
+    (0.0, 1.0, 3, 1.0, 0, 0.0, 50, 0.0, 0), (-1.0, 0.9, 12, 0.0, 4, 1.0, 9, 0.0, 0), (0.0, 0.8, 30, 0.1, 60, 0.0, 5, 0.0, 0),
+    (-1.0, 0.8, 90, 0.0, 5, 1.0, 60, 0.0, 0), (1.0, 0.8, 40, 0.0, 25, 0.0, 30, 0.0, 0), (0.0, 0.8, 70, 0.8, 60, 0.0, 5, 0.5, 0),
+    # Long text with few links, in parts with such a name.
+    (1.0, 1.0, 70, 0.0, 9, 0.0, 60, 0.0, 1), (0.0, 1.0, 80, 0.0, 4, 0.0, 60, 0.0, 1), (0.0, 0.9, 120, 0.1, 60, 0.0, 0, 0.0, 1),
+    (1.0, 0.9, 150, 0.0, 60, 0.0, 3, 0.0, 1), (0.0, 0.8, 60, 0.0, 70, 0.0, 80, 0.0, 1), (1.0, 0.7, 90, 0.1, 0, 0.0, 5, 0.0, 1),
+    # In parts with such a name that hold most of the page's text.
+    (1.0, 0.2, 5, 0.0, 3, 1.0, 60, 0.0, 1), (1.0, 0.3, 50, 0.0, 5, 0.0, 3, 0.0, 1), (0.0, 0.2, 60, 0.0, 6, 0.0, 50, 0.0, 1),
+    (0.0, 0.3, 4, 0.0, 60, 0.0, 70, 0.0, 1), (0.0, 0.2, 4, 1.0, 0, 0.0, 5, 1.0, 0),
+    # Beside the article that the page marks.
+    (-1.0, 0.0, 8, 0.0, 5, 1.0, 60, 0.0, 0), (-0.8, 0.0, 60, 0.0, 2, 1.0, 9, 0.0, 0), (-1.0, 0.0, 2, 1.0, 60, 0.0, 2, 1.0, 0),
+    (-1.0, 0.0, 20, 0.5, 70, 0.0, 0, 0.0, 0), (-0.6, 0.0, 150, 0.0, 40, 0.0, 10, 0.0, 0), (-0.9, 0.0, 1, 0.0, 0, 0.0, 3, 0.0, 0),
+    # The page marks no article, or only a small part of its text.
+    (0.0, 0.0, 60, 0.0, 8, 0.0, 55, 0.1, 1), (-0.1, 0.0, 55, 0.1, 60, 0.0, 4, 0.0, 1), (0.0, 0.0, 30, 0.0, 5, 1.0, 40, 0.0, 1),
+    (-0.2, 0.0, 18, 0.0, 60, 0.0, 3, 1.0, 1), (0.0, 0.0, 7, 0.0, 3, 1.0, 60, 0.0, 1), (-0.2, 0.0, 3, 0.0, 50, 0.0, 70, 0.0, 1),
+    (0.0, 0.0, 4, 0.0, 70, 0.0, 35, 0.1, 1), (0.0, 0.0, 90, 0.2, 0, 0.0, 0, 0.0, 1), (0.0, 0.0, 16, 0.1, 25, 0.0, 20, 0.0, 1),
+    (0.0, 0.0, 4, 1.0, 0, 0.0, 3, 1.0, 0), (-0.1, 0.0, 3, 1.0, 4, 1.0, 5, 0.0, 0), (0.0, 0.0, 2, 0.0, 3, 1.0, 4, 1.0, 0),
+    (0.0, 0.0, 25, 0.9, 3, 1.0, 60, 0.0, 0), (0.1, 0.0, 40, 0.8, 60, 0.0, 4, 0.7, 0), (0.0, 0.0, 5, 0.8, 70, 0.0, 2, 1.0, 0),
+    (0.0, 0.0, 6, 0.0, 2, 1.0, 3, 0.0, 0), (-0.1, 0.0, 4, 0.0, 6, 0.0, 0, 0.0, 0), (0.1, 0.0, 8, 0.2, 4, 1.0, 5, 0.5, 0),
 ]
 
 # Elements whose content is never text of the page.
@@ -59,7 +73,7 @@ INLINE = {
 }
 # Elements that a following one of the same kind, or the end of what holds them, closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-APART_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+APART_TAGS = {"nav", "footer", "aside", "button", "dialog", "menu"}
 # Words in class, id or role that mark menus, notices, adverts and reader comments.
 APART_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
@@ -70,8 +84,9 @@ APART_WORDS = {
 }
 
 
-def is_apart(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in APART_TAGS or tag == "header" and not in_article:
+def named_apart(tag: str, attributes: str) -> bool:
+    """Whether the element looks like one beside the article; some pages wrap all their text in one."""
+    if tag == "form":
         return True
     if "=" not in attributes or tag in ("html", "body", "main"):
         return False
@@ -79,22 +94,27 @@ def is_apart(tag: str, attributes: str, in_article: bool) -> bool:
     return not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", words).lower()))
 
 
-def text_blocks(html: str) -> list[tuple[int, str, float]]:
-    """The page's text blocks in order: place, text and link density.
+def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
+    """The page's text blocks in order: ``marked``, ``apart``, text and link density.
 
-    Character references are decoded and each run of white space is one space.
+    ``marked`` is above 0 inside an article that the page marks and below 0 beside it.  It is
+    the nearer to 0 the more of the page's text stands beside the marked articles.  ``apart``
+    is 2 in elements that never hold the article.  In a part that is only named like one it is
+    1 or less, the nearer to 0 the more of the page's text that part holds.  Character
+    references are decoded and each run of white space is one space.
     """
-    found: list[tuple[int, str, int]] = []
-    stack: list[tuple[str, bool, bool]] = []
+    found: list[tuple[int, bool, str, int]] = []
+    # Part 0 is the page, part 1 all elements that never hold the article; others have a name.
+    around = [0, 0]
+    stack: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     linked = at = links = 0
-    marked = False
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            _, apart, inside = stack[-1] if stack else ("", False, False)
-            found.append((APART if apart else INSIDE if inside else BESIDE, text, linked))
+            _, part, inside = stack[-1] if stack else ("", 0, False)
+            found.append((part, inside, text, linked))
         pieces.clear()
         linked = 0
 
@@ -124,9 +144,8 @@ def text_blocks(html: str) -> list[tuple[int, str, float]]:
             if depth is not None:
                 del stack[depth:]
             continue
-        _, apart, inside = stack[-1] if stack else ("", False, False)
-        own = is_apart(tag, token[4], inside)
-        if plain and not own:
+        named = named_apart(tag, token[4])
+        if plain and not named:
             continue
         end_block()
         links = links if plain else 0
@@ -134,22 +153,49 @@ def text_blocks(html: str) -> list[tuple[int, str, float]]:
             continue
         if stack and stack[-1][0] in SELF_CLOSING and (stack[-1][0] == tag or stack[-1][0] == "p"):
             stack.pop()
-            _, apart, inside = stack[-1] if stack else ("", False, False)
-            own = is_apart(tag, token[4], inside)
-        article = tag in ("article", "main") and not (apart or own)
-        marked |= article
-        stack.append((tag, apart or own, inside or article))
+        _, part, inside = stack[-1] if stack else ("", 0, False)
+        if tag in APART_TAGS or tag == "header" and not inside:
+            part = 1
+        elif named and part != 1:
+            around.append(part)
+            part = len(around) - 1
+        stack.append((tag, part, inside or tag in ("article", "main") and part != 1))
     add(html[at:])
     end_block()
+    return weigh(found, around)
+
+
+def weigh(found: list[tuple[int, bool, str, int]], around: list[int]) -> list[tuple[float, float, str, float]]:
+    """``text_blocks`` from each block's part, whether an article holds it, text and linked words.
+
+    ``around`` has for each part the one that holds it.
+    """
+    sizes = [len(text.split()) for _, _, text, _ in found]
+    held = [0] * len(around)
+    for (part, _, _, linked), size in zip(found, sizes, strict=True):
+        held[part] += max(0, size - linked)
+    # A part comes after the one that holds it.
+    for part in range(len(around) - 1, 0, -1):
+        held[around[part]] += held[part]
+    apart = [1 - words / (held[0] + DOUBT_WORDS) for words in held]
+    apart[:2] = 0.0, 2.0
+    inside = beside = 0
+    any_marked = False
+    for (part, marked, _, linked), size in zip(found, sizes, strict=True):
+        if apart[part] < 0.5:
+            any_marked |= marked
+            inside += max(0, size - linked) if marked else 0
+            beside += 0 if marked else max(0, size - linked)
+    trust = 1 - beside / (inside + beside + DOUBT_WORDS) if any_marked else 0.0
     return [
-        (UNMARKED if place == BESIDE and not marked else place, text, links / max(1, len(text.split())))
-        for place, text, links in found
+        (trust if marked else -trust, apart[part], text, linked / size)
+        for (part, marked, text, linked), size in zip(found, sizes, strict=True)
     ]
 
 
-def features(blocks: list[tuple[int, str, float]]) -> list[tuple]:
-    sizes = [(0, 0.0), *((len(text.split()), density) for _, text, density in blocks), (0, 0.0)]
-    return [(b[0], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+def features(blocks: list[tuple[float, float, str, float]]) -> list[tuple]:
+    sizes = [(0, 0.0), *((len(text.split()), density) for _, _, text, density in blocks), (0, 0.0)]
+    return [(*b[:2], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | bool:
@@ -189,7 +235,7 @@ def classify(tree: tuple | bool, row: tuple) -> bool:
 
 def main_text(html: str, tree: tuple | bool) -> str:
     blocks = text_blocks(html)
-    return "\n\n".join(b[1] for b, row in zip(blocks, features(blocks), strict=True) if classify(tree, row))
+    return "\n\n".join(b[2] for b, row in zip(blocks, features(blocks), strict=True) if classify(tree, row))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:

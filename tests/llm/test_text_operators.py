@@ -181,6 +181,23 @@ def test_main_text_of_pages(spark):
     assert [got[i].text for i in (2, 3, 4, 5)] == ["", "", "", ""]
 
 
+def test_main_text_despite_misleading_tags_and_names():
+    long, text = prose(3, 70), f"<h1>{prose(4, 4)}</h1><p>{prose(3, 70)}</p><p>{prose(5, 2)}</p><p>{prose(6, 45)}</p>"
+    whole = "\n\n".join([prose(4, 4), long, prose(5, 2), prose(6, 45)])
+    teaser = "<article><a href=/next>Read the next story</a></article>"
+    end = '<div class="ad">Buy this now, all of you.</div><footer>end</footer>'
+    pages = [
+        f"<nav><a href=/>Home</a></nav><div><div>{text}</div></div>{teaser}{end}",
+        f'<div class="content-sidebar-wrap">{text}</div>{end}',
+        f'<article class="post tag-search">{text}{end}</article>',
+        f"<form>{text}{end}</form>",
+    ]
+    tree = extraction.train()
+    assert [extraction.main_text(page, tree) for page in pages] == [whole] * len(pages)
+    widgets = "".join(f'<div class="text-widget"><p>{long}</p></div>' for _ in range(12))
+    assert extraction.main_text(widgets + end, tree) == "\n\n".join([long] * 12)
+
+
 def test_surrogates_keep_kind_form_and_identity(spark):
     first = "Mrs. Anna Miller, jo.22@mail3.example.com, +1 (202) 555-0143, 4111 1111 1111 1111, 10.20.30.40"
     texts = [first, "again jo.22@mail3.example.com and password=abcdef123456", "no 1.2.3 data, 12345 only", *ODD]
