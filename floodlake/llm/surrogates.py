@@ -4,10 +4,14 @@ A value's characters are moved within their own alphabets by a keyed, reversible
 so case, script, punctuation and length stay.  As the cipher is reversible, two different
 values of one form never get the same surrogate, and one value has the same surrogate in
 every document, without any table of values.
+
+A person is recognised by a title before the name; other mentions of that name in the same
+text are then replaced too, word by word by the same surrogates.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -20,6 +24,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 TITLES = {
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа"],
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"],
+    "any": ["Dr", "Prof"],
 }
 # Common given names by gender and script; names outside the lists are ciphered like surnames.
 GIVEN_NAMES = {
@@ -29,6 +34,14 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ["Алексей", "Антон", "Борис", "Иван", "Олег", "Павел", "Пётр", "Сергей"],
 }
 TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?"
+# Small words inside names; they stay as they are.
+PARTICLES = ["van", "von", "vom", "zu", "zur", "der", "den", "de", "del", "della", "da", "di", "do", "dos", "du", "la", "las", "le", "los", "al", "el", "bin", "ibn", "ten", "ter"]
+# One word of a name, such as Smith, McDonald, O'Brien, d'Arcy, al-Assad or Jean-Pierre.  The
+# repetitions never give back, so that long runs of words need no deep recursion.
+LETTER = r"[\p{L}\p{M}]"
+NAME_WORD = rf"(?:[dl]['’]|[ae]l-)?\p{{Lu}}(?:['’]\p{{Lu}})?{LETTER}++(?:['’]\p{{Lu}}{LETTER}*+|-{LETTER}++)*+"
+NAME_PART = rf"(?:\p{{Lu}}\. ?)*+(?:(?:{'|'.join(PARTICLES)}) )*+{NAME_WORD}"
+NAME = rf"{NAME_PART}(?: {NAME_PART})*+"
 
 # What stands before a password or token; it stays as it is.
 SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)[ ]{0,2}[=:][ ]{0,2}[\"']?"
@@ -39,7 +52,7 @@ KINDS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "name": rf"(?<!\p{{L}}){TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLE} )++{NAME}",
     "access key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "secret": rf"(?<![A-Za-z]){SECRET_NAME}[^\s\"'=:]{{8,}}",
 }
@@ -134,19 +147,40 @@ def ip_surrogate(value: Column, key: str) -> Column:
 
 
 def name_surrogate(value: Column, key: str) -> Column:
-    """The title stays; a listed given name becomes another of its gender and script."""
-    words = F.split(value, " ")
-    title, surname = F.get(words, F.lit(0)), F.element_at(words, -1)
-    given = F.when(F.size(words) == 3, F.get(words, F.lit(1)))
-    listed = F.array(*[F.lit(n) for names in GIVEN_NAMES.values() for n in names])
-    # A ciphered name that happens to be a listed one is ciphered again, so that it stays distinct.
-    other = let(ciphered(given, key), lambda n: F.when(F.array_contains(listed, n), ciphered(n, key)).otherwise(n))
+    """Each word of a name replaced on its own, so that a part of the name gets the same surrogate.
+
+    Titles and particles stay; a listed given name becomes another of its gender and script.
+    """
+    given = {}
     for names in GIVEN_NAMES.values():
-        choices = F.array(*[F.lit(n) for n in names])
-        amount = 1 + F.pmod(F.crc32(F.concat(F.lit(key), surname).cast("binary")), F.lit(len(names) - 1))
-        place = (F.array_position(choices, given) - 1 + amount) % len(names)
-        other = F.when(F.array_contains(choices, given), F.get(choices, place.cast("int"))).otherwise(other)
-    return F.concat_ws(" ", title, other, ciphered(surname, key))
+        order = sorted(names, key=lambda n: hashlib.sha256(f"{key}\x1f{n}".encode()).digest())
+        given |= dict(zip(order, order[1:] + order[:1], strict=True))
+    listed, others = (F.array(*[F.lit(n) for n in names]) for names in (given.keys(), given.values()))
+    title = F.regexp_extract(value, f"^(?:{TITLE} )*+", 0)
+
+    def one(word: Column) -> Column:
+        # A ciphered name that happens to be a listed one is ciphered again, so that it stays distinct.
+        other = let(ciphered(word, key), lambda n: F.when(F.array_contains(listed, n), ciphered(n, key)).otherwise(n))
+        place = F.array_position(listed, word).cast("int")
+        return F.when(word.isin(" ", "-", *PARTICLES), word).when(place > 0, F.get(others, place - 1)).otherwise(other)
+
+    words = F.split(F.substr(value, F.length(title) + 1, F.length(value)), "(?<=[ -])|(?=[ -])")
+    return F.concat(title, F.array_join(F.transform(words, one), ""))
+
+
+def entities(text: Column) -> Column:
+    """The pattern of all personal data in ``text``: the fixed kinds, and each name found after a title."""
+    titled = reduce(or_, [text.contains(t) for titles in TITLES.values() for t in titles])
+    names = F.when(titled, F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0)))
+    words = F.flatten(F.transform(names, lambda n: F.split(F.regexp_replace(n, f"^(?:{TITLE} )++", ""), r"[ -]|\. ?")))
+    words = F.array_distinct(F.filter(words, lambda w: w.rlike(r"\p{Lu}") & (F.length(w) > 1)))
+
+    def mentions(words: Column) -> Column:
+        # The words hold only letters and apostrophes, so they stand for themselves in a pattern.
+        word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(rf")(?!{LETTER})"))
+        return F.concat(F.lit(rf"{ENTITY}|(?<!{LETTER})"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
+
+    return let(words, lambda w: F.when(F.size(w) > 0, mentions(w)).otherwise(F.lit(ENTITY)))
 
 
 def surrogate(value: Column, key: str) -> Column:
@@ -161,8 +195,8 @@ def surrogate(value: Column, key: str) -> Column:
         .when(is_kind("ip"), ip_surrogate(value, key))
         .when(is_kind("card"), card_surrogate(value, key))
         .when(is_kind("phone"), F.concat(country, ciphered(rest(country), key)))
-        .when(is_kind("name"), name_surrogate(value, key))
         .when(is_kind("access key"), F.concat(F.lit("AKIA"), ciphered(rest(F.lit("AKIA")), key)))
+        .when(~value.rlike("[=:]"), name_surrogate(value, key))
         .when(rest(named).rlike("^[0-9a-fA-F]+$"), F.concat(named, ciphered(rest(named), key, HEX_ALPHABETS)))
         .otherwise(F.concat(named, ciphered(rest(named), key)))
     )
@@ -177,14 +211,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     without personal data stays as it is; repeated rows each get their own result; other
     columns are not read.
     """
-    all_found = F.when(may_hold_data(F.col(text_col)), F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)))
-    found = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(text_col).alias("text"),
-        F.coalesce(all_found, F.array().cast("array<string>")).alias("found"),
-    )
-    replaced = found.select("id", "text", "found", F.transform("found", lambda v: surrogate(v, key)).alias("new"))
-    between = F.split("text", ENTITY, -1)
+    text = F.col(text_col)
+    searched = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.when(may_hold_data(text), entities(text)).alias("pattern"))
+    all_found = F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0)))
+    found = searched.select("id", "text", "pattern", F.coalesce(all_found, F.array().cast("array<string>")).alias("found"))
+    replaced = found.select("id", "text", "pattern", "found", F.transform("found", lambda v: surrogate(v, key)).alias("new"))
+    between = F.split("text", F.col("pattern"), -1)
     whole = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return replaced.select(
         F.col("id").alias(id_col),

@@ -214,6 +214,25 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert [got[i].text for i in range(2, len(texts))] == texts[2:]
 
 
+def test_surrogates_cover_whole_names_and_later_mentions(spark):
+    # All people here are made up for the test.
+    texts = [
+        "Mrs Anna Maria Smith came.", "Mr Jean-Pierre Dupont came.", "Mr O'Brien came.", "Herr Dr. Ludwig van McDonald came.",
+        "Mr Peter Jones left. Peter Jones and Jones's dog met Peter; Jonestown and jo@jones.example.com did not.",
+        "Mr J. R. Miller's son, Miller junior", "Mr " + "Smith " * 20_000,
+    ]
+    got = by_id(surrogates.replace_personal_data(docs(spark, texts), "key"))
+    word = r"[A-Z][a-z]+"
+    forms = [rf"Mrs {word} {word} {word} came\.", rf"Mr {word}-{word} {word} came\.", r"Mr [A-Z]'[A-Z][a-z]{4} came\.", rf"Herr Dr\. {word} van [A-Z][a-z][A-Z][a-z]{{5}} came\."]
+    assert all(re.fullmatch(form, got[i].text) for i, form in enumerate(forms))
+    for i, names in enumerate(["Anna Maria Smith", "Jean Pierre Dupont", "O'Brien", "Ludwig McDonald", "Peter", "Miller", "Smith"]):
+        assert not any(name in got[i].text for name in names.split()), i
+    given, family = re.match(rf"Mr ({word}) ({word}) left", got[4].text).groups()
+    assert got[4].text.startswith(f"Mr {given} {family} left. {given} {family} and {family}'s dog met {given}; Jonestown and ")
+    assert (got[4].n_entities, got[4].n_values, got[4].distinct) == (5, 5, True)
+    assert re.fullmatch(rf"Mr [A-Z]\. [A-Z]\. ({word})'s son, \1 junior", got[5].text)
+
+
 def test_surrogates_of_different_values_differ(spark):
     rows = spark.range(20_000).selectExpr("concat('10.0.', id div 256, '.', id % 256) AS v").union(
         spark.range(20_000).selectExpr("concat('+1 (202) 555-', lpad(id % 10000, 4, '0')) AS v").distinct()
