@@ -240,17 +240,23 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str =
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """The documents' ids with their pieces and number of pieces.
+def stored_vocabulary(model_path: str | None = None) -> Vocabulary:
+    """The vocabulary of the SentencePiece model at ``model_path``.
 
-    ``model_path`` names a SentencePiece model; by default ``piece_bpe_32k.model`` in the
-    folder of the environment variable TOKENIZER_DIR.
+    By default this is ``piece_bpe_32k.model`` in the folder of the environment variable
+    TOKENIZER_DIR.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(docs, load_vocabulary(path))
+    return load_vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The documents' ids with their pieces and number of pieces."""
+    encoded = encode_pieces(docs, stored_vocabulary(model_path))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
-    return encode_documents(read_table(spark, sf_dir, "documents"))
+    """Every document as SentencePiece ids, and the text that these decode to."""
+    vocabulary = stored_vocabulary()
+    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), vocabulary)
+    return decode_pieces(encoded, vocabulary).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "decoded")

@@ -78,6 +78,14 @@ def test_pieces_give_every_text_back_and_the_best_score(spark):
         assert score == pytest.approx(best[-1], abs=1e-3)
 
 
+def test_documents_are_encoded_and_decoded(spark, scratch_dir):
+    texts = ["The quick  brown fox\n\n jumps.", "Größe 日本語 🙂 ▁marker", *ODD]
+    docs(spark, texts).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    got = by_id(pieces.document_pieces(spark, scratch_dir))
+    assert {i: r.decoded for i, r in got.items()} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(r.n_pieces == len(r.pieces) for r in got.values())
+
+
 def test_quality_on_held_out_documents(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" ".join(w + "###" for w in prose(i, 80).split()) for i in range(150)]
