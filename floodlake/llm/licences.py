@@ -8,6 +8,7 @@ words of a text.  Texts that carry an identifier tag also have their licence exp
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -121,7 +122,10 @@ def evaluate(expression: str) -> tuple[set[str], float]:
         if token == "with":
             stack.append((left[0], min(1.0, left[1] + EXCEPTION_BONUS)))
         else:
-            stack.append((left[0] | right[0], (max if token == "or" else min)(left[1], right[1])))
+            # The smaller set goes into the larger, so that long expressions are not copied again and again.
+            small, large = sorted((left[0], right[0]), key=len)
+            large |= small
+            stack.append((large, (max if token == "or" else min)(left[1], right[1])))
     return stack.pop()
 
 
@@ -135,6 +139,22 @@ def automaton(base: dict[str, str], notices: dict[str, str]) -> ahocorasick.Auto
     return found
 
 
+def leading_expression(text: str) -> str:
+    """The longest leading part of ``text`` that is well formed, without a full stop at its end."""
+    words = re.findall(r"[()]|[^\s()]+", text)
+    end = depth = 0
+    after_operand = False
+    for place, word in enumerate(words, 1):
+        # Operators and closing brackets follow an operand; all else follows none.
+        if after_operand != (word == ")" or word.lower() in PRECEDENCE) or word == ")" and not depth:
+            break
+        depth += (word == "(") - (word == ")")
+        after_operand = word != "(" and word.lower() not in PRECEDENCE
+        if after_operand and not depth and word.rstrip(".").lower() not in ("", *PRECEDENCE):
+            end = place
+    return " ".join(words[:end]).rstrip(".")
+
+
 def tag_expressions(text: str) -> tuple[list[str], set[str], list[float]]:
     """The well-formed expressions behind identifier tags, their licences and freedoms.
 
@@ -142,16 +162,11 @@ def tag_expressions(text: str) -> tuple[list[str], set[str], list[float]]:
     """
     expressions, names, scores = [], set(), []
     for match in TAG_VALUE.finditer(text):
-        words = re.findall(r"[()]|[^\s()]+", match[1])[:64]
-        for end in range(len(words), 0, -1):
-            try:
-                licences, score = evaluate(" ".join(words[:end]).rstrip("."))
-            except ValueError:
-                continue
-            expressions.append(" ".join(words[:end]).rstrip("."))
+        if expression := leading_expression(match[1]):
+            licences, score = evaluate(expression)
+            expressions.append(expression)
             names |= licences
             scores.append(score)
-            break
     return expressions, names, scores
 
 
@@ -172,7 +187,8 @@ def scan_text(raw: bytes, found: ahocorasick.Automaton) -> tuple:
         labels |= names
     labels |= base
     # A more exact label of the same family decides over a general one ("cc-by-nc" over "cc-by").
-    exact = [x for x in labels if not any(y.startswith(x + "-") for y in labels)]
+    ordered = [*sorted(labels), ""]
+    exact = [x for x in labels if not ordered[bisect_left(ordered, x + "-", hi=len(labels))].startswith(x + "-")]
     scores = scores or [freedom(x) for x in exact]
     first, last = (joined.count(" ", 0, at) for at in (min(starts), max(starts))) if starts else (None, None)
     return (

@@ -59,6 +59,16 @@ def test_licence_expressions():
             licences.to_postfix(broken)
 
 
+def test_long_licence_expressions_are_read_whole():
+    names = [f"licence-{i}" for i in range(5000)]
+    for joined in (" AND ".join(names), f"({' OR '.join(names)})", " OR (".join(names[:400]) + ")" * 399):
+        expressions, found, scores = licences.tag_expressions(f"SPDX-License-Identifier: {joined} then prose")
+        assert found == set(re.findall(r"licence-\d+", joined))
+        assert len(expressions) == len(scores) == 1
+    for text, part in {"MIT. Then": "MIT", "(MIT OR X) y": "( MIT OR X )", "MIT OR (X": "MIT", "MIT OR and.": "MIT", "or MIT": "", ")": ""}.items():
+        assert licences.leading_expression(text) == part
+
+
 def test_pieces_give_every_text_back_and_the_best_score(spark):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["The quick  brown fox\n\n jumps.", "Größe 日本語 🙂 ▁marker", *ODD]
