@@ -114,7 +114,7 @@ def fly(blocks: DataFrame, last: bool) -> DataFrame:
 
     def flight(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         # The largest first, so that the documents left open are small ones.
-        rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable")
+        rows = rows.sort_values(["size", "draw", "id"], ascending=[False, True, True], kind="stable")
         size = rows["size"].to_numpy(float)
         p = settle(size, rows["chance"].to_numpy(float), np.random.default_rng(zlib.crc32(repr(key).encode())))
         return rows.assign(chance=land(size, p) if last else p).drop(columns="block")
@@ -124,9 +124,9 @@ def fly(blocks: DataFrame, last: bool) -> DataFrame:
 
 
 def cube_sample(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` (id, source, size, chance) with each chance moved to 0 or 1.
+    """``rows`` (id, draw, source, size, chance) with each chance moved to 0 or 1.
 
-    A source is cut into blocks by a hash of the id, so that a large one spreads over many
+    A source is cut into blocks by a hash of ``draw``, so that a large one spreads over many
     tasks.  Each block leaves at most two rows open; these meet in new, far fewer blocks
     until a source's open rows fit into one block, where they land.  The result depends on
     the rows alone, not on their order or partitions.
@@ -138,7 +138,7 @@ def cube_sample(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         blocks = F.ceil(F.col("n") / block_rows).cast("long")
         one_each = counts.agg(F.max("n")).first()[0] or 0
         numbered = rest.join(counts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-        numbered = numbered.withColumn("block", F.pmod(F.xxhash64("id", F.lit(level)), blocks)).drop("s", "n")
+        numbered = numbered.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(level)), blocks)).drop("s", "n")
         last = one_each <= block_rows
         flown = cut_lineage(fly(numbered, last), "mix")
         if last:
@@ -154,20 +154,28 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     share: float = TOTAL_SHARE,
     most: float = MOST_COPIES,
+    draw_col: str | None = None,
 ) -> DataFrame:
     """One row per input row: id, size, source_size, target and how many ``copies`` the mix takes.
 
     Sizes are words.  Null sources form one source; a null text has no words.  Rows that
-    repeat an id are sampled as documents of their own.  Only these three columns are read.
+    repeat an id are sampled as documents of their own.  The values of ``draw_col``, by default
+    the ids, decide which documents are drawn.  Other columns are not read.
     """
     prepare(docs.sparkSession)
     sizes = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")), "sizes"
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.col(draw_col or id_col).alias("draw"),
+            F.col(source_col).alias("source"),
+            word_count(text_col).alias("size"),
+        ),
+        "sizes",
     )
     targets = cut_lineage(source_targets(sizes, weights, share, most), "targets").withColumnRenamed("source", "s")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
-        "id", "source", "size", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance")
+        "id", "draw", "source", "size", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance")
     )
     return cube_sample(rows).select(
         F.col("id").alias(id_col),

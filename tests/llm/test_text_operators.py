@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from floodlake.llm import archives, exact_dedup, extraction, licences, mixing, pieces, quality, rules, similarity, surrogates
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
@@ -298,3 +299,19 @@ def test_archives_read_back(spark, scratch_dir):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), archives.digest(payload))
         assert (r.record_type, r.refers_to) == (("response", None) if i == last else ("revisit", f"urn:page:{last}"))
         assert r.payload == (payload if i == last else None)
+
+
+def test_pipeline_stages_with_missing_and_repeated_ids(spark):
+    rows = [
+        (None, prose(1, 40)), (None, prose(2, 40)), (5, prose(3, 40)), (5, prose(3, 40)), (5, prose(4, 40)),
+        (None, prose(5, 40)), (9, prose(5, 40)), (8, prose(5, 40)),
+    ]
+    table = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    once = sorted([(None, prose(1, 40)), (None, prose(2, 40)), (5, prose(3, 40)), (5, prose(4, 40)), (8, prose(5, 40))], key=str)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(((r.doc_id, r.text) for r in stage(spark, table, "").collect()), key=str) == once
+    # The mix takes one and a half times the words; all rows have equally many.
+    mixed = corpus_pipeline.mix(spark, table, "")
+    taken = {tuple(r)[:2]: r["count"] for r in mixed.groupBy("doc_id", "text").count().collect()}
+    assert mixed.columns == table.columns and sum(taken.values()) == 12
+    assert all(rows.count(row) <= taken[row] <= 2 * rows.count(row) for row in rows)
