@@ -28,6 +28,8 @@ DICTIONARY_MAGIC = 0x184D2A5D  # the skippable frame for dictionaries in .warc.z
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 16_384
 TRAINING_BYTES = 1_000_000
+SAMPLE_BYTES = 4096
+HELD_BYTES = 32_000_000
 FRAME_LIMIT = 1 << 31
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,21 +66,32 @@ def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | Non
     return "\r\n".join(headers).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def samples(records: list[bytes]) -> list[bytes]:
+    """Short pieces spread over each record, about as many from a long one as from any other."""
+    each = max(1, TRAINING_BYTES // SAMPLE_BYTES // len(records))
+    steps = [max(SAMPLE_BYTES, -(-len(raw) // each)) for raw in records]
+    return [raw[at : at + SAMPLE_BYTES] for raw, step in zip(records, steps, strict=True) for at in range(0, len(raw), step)]
+
+
 def build_dictionary(records: list[bytes]) -> bytes:
-    """A dictionary from these records; too few or too small ones serve as they are."""
+    """A dictionary from pieces of these records; too few or too small ones serve as they are."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=256, d=8).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples(records), k=256, d=8).as_bytes()
     except zstandard.ZstdError:
         return b"".join(records)[:DICTIONARY_BYTES]
 
 
 def compressed(records: Iterable[bytes]) -> Iterator[bytes]:
-    """The frames of one file: the dictionary, then each record."""
-    rest, first, size = iter(records), [], 0
+    """The frames of one file: the dictionary, then each record.
+
+    Records are held back until they give enough to train on, or take too much memory.
+    """
+    rest, first, size, held = iter(records), [], 0, 0
     for raw in rest:
         first.append(raw)
-        size += len(raw)
-        if size >= TRAINING_BYTES:
+        size += min(len(raw), SAMPLE_BYTES)
+        held += len(raw)
+        if size >= TRAINING_BYTES or held >= HELD_BYTES:
             break
     if not first:
         return

@@ -301,6 +301,15 @@ def test_archives_read_back(spark, scratch_dir):
         assert r.payload == (payload if i == last else None)
 
 
+def test_archive_dictionary_is_trained_despite_long_pages():
+    records = [prose(i, 150_000).encode() for i in range(2)] + [prose(i, 300).encode() for i in range(2, 300)]
+    for part in (records, records[:2]):
+        content = b"".join(archives.compressed(part))
+        # A trained dictionary starts with its own magic number.
+        assert content[8:12] == bytes.fromhex("37a430ec")
+        assert list(archives.frames(content)) == part
+
+
 def test_pipeline_stages_with_missing_and_repeated_ids(spark):
     rows = [
         (None, prose(1, 40)), (None, prose(2, 40)), (5, prose(3, 40)), (5, prose(3, 40)), (5, prose(4, 40)),
