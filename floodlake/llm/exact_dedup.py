@@ -44,6 +44,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def first_of_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tie_col: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay: one of each group of equal texts, with all its columns.
+
+    That is the row with the smallest id, then the smallest ``tie_col``; rows without an id
+    come last.  The row travels with its text, so texts are shuffled once.
+    """
+    same = normalised(text_col)
+    order = [F.col(c) for c in (id_col, tie_col) if c]
+    # A text that is already normal is not sent twice.
+    row = F.struct(*[F.when(F.col(c) == same, F.lit(None)).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns],
+                   (F.col(text_col) == same).alias("whole"))
+    first = docs.groupBy(F.md5(same).alias("hash"), same.alias("same")).agg(
+        F.min_by(row, F.struct(F.col(id_col).isNull().alias("unnamed"), *order)).alias("row")
+    )
+    text = F.when(F.col("row.whole"), F.col("same")).otherwise(F.col("row")[text_col])
+    return first.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the document that stays of those with the same text."""
     return exact_duplicates(read_table(spark, sf_dir, "documents"))

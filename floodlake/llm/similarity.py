@@ -1,22 +1,24 @@
 """Near duplicates: documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
 All shingles stand in one global order, rare ones first.  Two similar sets must share some
-of their first shingles, which yields the candidate pairs.  For these, the order is cut
-into fragments: overlaps are counted fragment by fragment and summed per pair.
+of their first shingles, which tells whom a document may resemble.  To test a pair, the
+order is cut into fragments: overlaps are counted fragment by fragment and summed per pair.
 
 Only the connected groups are wanted, so a pair is not tested once its documents are known
-to be connected.  A few rounds first compare each shared shingle's documents with one of
-them, which joins large groups of copies without listing their pairs; the last round
-compares whatever is still apart, so no link is lost.
+to be connected.  In a few rounds each document is tested against one other, the likeliest
+original of those it resembles.  This joins large groups of copies without listing their
+pairs.  The last round tests every pair that is still apart and shares enough of its first
+shingles to be similar.  So no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from floodlake.session import cut_lineage, prepare, read_table
 
@@ -73,38 +75,68 @@ def shingle_set(raw: bytes, width: int = WIDTH) -> np.ndarray:
     return np.unique(total)
 
 
-def count_shingles(texts: DataFrame) -> np.ndarray:
-    """How often shingles occur over all texts, by the first bits of their hash.
+def survey(texts: DataFrame) -> DataFrame:
+    """Per row its id, the size of its set and two hashes of the set; and how often shingles occur.
 
-    Each task counts its own texts; the tables, of a fixed size, are then added up slice by slice.
+    Each task also counts the shingles of its texts by the first bits of their hash.  It
+    returns this table, of a fixed size, in slices: rows with ``slice`` and ``counts`` only.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for raw in batch.column(1).to_pylist():
-                np.add.at(total, (shingle_set(raw) >> np.uint64(44)).astype(np.int64), 1)
-        parts = [total[i : i + SLICE].astype("<i8").tobytes() for i in range(0, COUNTERS, SLICE)]
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "counts": parts})
+            sets = [shingle_set(raw) for raw in batch.column(1).to_pylist()]
+            for x in sets:
+                np.add.at(total, (x >> np.uint64(44)).astype(np.int64), 1)
+            yield rows(
+                batch.column(0),
+                pa.array(map(len, sets), pa.int64()),
+                pa.array([int(x.sum().view(np.int64)) for x in sets], pa.int64()),
+                pa.array([int(mixed(x).sum().view(np.int64)) for x in sets], pa.int64()),
+                pa.nulls(len(sets), pa.int32()),
+                pa.nulls(len(sets), pa.binary()),
+            )
+        parts = [total[i : i + SLICE].astype("<i4").tobytes() for i in range(0, COUNTERS, SLICE)]
+        empty = [pa.nulls(len(parts), kind) for kind in (id_type, pa.int64(), pa.int64(), pa.int64())]
+        yield rows(*empty, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()))
+
+    def rows(*columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(columns), ["id", "n", "h1", "h2", "slice", "counts"])
+
+    id_type = to_arrow_type(texts.schema["id"].dataType)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(read, f"id {kind}, n long, h1 long, h2 long, slice int, counts binary")
+
+
+def frequencies(slices: DataFrame) -> np.ndarray:
+    """The tables of all tasks, added up slice by slice."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                totals[number] = totals.get(number, 0) + np.frombuffer(raw, "<i8")
+                totals[number] = totals.get(number, 0) + np.frombuffer(raw, "<i4").astype("<i8")
         if totals:
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array(totals, pa.int32()), "counts": [x.tobytes() for x in totals.values()],
             })
 
-    schema = "slice int, counts binary"
-    sums = texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
     table = np.zeros(COUNTERS, np.int64)
-    for row in sums.collect():  # COUNTERS numbers, whatever the input's size
+    for row in slices.repartition("slice").mapInArrow(add, "slice int, counts binary").collect():  # COUNTERS numbers, whatever the input's size
         table[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], "<i8")
     return table
 
 
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """0 for shingles that may well be rare, more for those whose counter stands out.
+
+    A counter holds many shingles, so it says only by how much it exceeds the others.
+    """
+    usual = np.median(counts)
+    excess = np.maximum(counts - usual, 0) / max(1.0, np.sqrt(usual))
+    return np.minimum(np.where(excess > 3, 4 * np.log2(np.maximum(excess, 1)), 0), 127).astype(np.uint64)
+
+
 def ordered_keys(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The shingles as numbers in the global order: by frequency level, then by hash."""
     return np.sort((levels[hashes >> np.uint64(44)] << np.uint64(56)) | (hashes >> np.uint64(8))).astype(np.int64)
@@ -127,36 +159,35 @@ def needed(n: int | Column) -> int | Column:
     return (PERCENT * n + 99) // 100
 
 
-def signatures(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per row its id, set size, two hashes of the whole set, and its first shingles.
+def first_shingles(texts: DataFrame, levels: np.ndarray) -> DataFrame:
+    """The first shingles of each text's set, with a hash of the whole set as ``h1``.
 
     Without all but ``SHARED`` of the overlap that it needs, a set still has this many
-    shingles, so a similar one shares at least ``SHARED`` of them.
+    shingles, so a similar one shares at least ``SHARED`` of them.  Each task lists an equal
+    set once, so the copies of a text send no more rows than there are tasks.
     """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            sets = [shingle_set(raw) for raw in batch.column(1).to_pylist()]
-            keys = [ordered_keys(x, shared.value) for x in sets]
-            first = [x[: len(x) - max(0, needed(len(x)) - SHARED)] for x in keys]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(map(len, sets), pa.int64()),
-                    pa.array([int(x.sum().view(np.int64)) for x in sets], pa.int64()),
-                    pa.array([int(mixed(x).sum().view(np.int64)) for x in sets], pa.int64()),
-                    pa.array(first, pa.list_(pa.int64())),
-                ],
-                ["id", "n", "h1", "h2", "first"],
-            )
+            names, parts = [], []
+            for raw in batch.column(1).to_pylist():
+                hashes = shingle_set(raw)
+                name = int(hashes.sum().view(np.int64))
+                if len(hashes) and name not in seen:
+                    seen.add(name)
+                    keys = ordered_keys(hashes, shared.value)
+                    parts.append(keys[: len(keys) - max(0, needed(len(keys)) - SHARED)])
+                    names.append(np.full(len(parts[-1]), name))
+            if parts:
+                yield pa.RecordBatch.from_pydict({"key": np.concatenate(parts), "h1": np.concatenate(names)})
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {id_type}, n long, h1 long, h2 long, first array<long>")
+    return texts.mapInArrow(first, "key long, h1 long")
 
 
-def segments(texts: DataFrame, wanted: DataFrame, levels: np.ndarray, bounds: np.ndarray) -> DataFrame:
-    """The sets of the ``wanted`` ids, cut into fragments of the global order.
+def sets_of(texts: DataFrame, wanted: DataFrame, cut: Callable[[np.ndarray], Iterable[tuple]], columns: str) -> DataFrame:
+    """What ``cut`` makes of the shingle sets of the ``wanted`` ids: their id and its ``columns``.
 
     The texts are read again and filtered by a table of bits of fixed size.  An id outside
     ``wanted`` may pass it, which costs a little work and changes nothing.
@@ -167,34 +198,42 @@ def segments(texts: DataFrame, wanted: DataFrame, levels: np.ndarray, bounds: np
     table = np.zeros(FILTER_BITS // 32, np.int64)
     for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas().itertuples():
         table[row.word] = row.bits
-    shared = texts.sparkSession.sparkContext.broadcast((table, levels, bounds))
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    schema = pa.schema([(name, pa.list_(pa.int64()) if kind == "array<long>" else pa.int64()) for name, kind in (c.split() for c in columns.split(", "))])
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, levels, bounds = shared.value
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for batch in batches:
             bits = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((table[bits // 32] >> (bits % 32)) & 1 == 1))
-            rows, numbers, parts = [], [], []
-            for row, raw in enumerate(batch.column(1).to_pylist()):
-                keys = ordered_keys(shingle_set(raw), levels)
-                for number, part in enumerate(np.split(keys, np.searchsorted(keys, bounds))):
-                    if len(part):
-                        rows.append(row)
-                        numbers.append(number)
-                        parts.append(part)
-            ids = batch.column(0).take(pa.array(rows, pa.int32()))
-            columns = [ids, pa.array(numbers, pa.int32()), pa.array(parts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "fragment", "keys"])
+            found = [(row, *part) for row, raw in enumerate(batch.column(1).to_pylist()) for part in cut(shingle_set(raw))]
+            rows, *parts = zip(*found, strict=True) if found else [()] * (1 + len(schema))
+            arrays = [pa.array(x, kind) for x, kind in zip(parts, schema.types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), *arrays], ["id", *schema.names])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.withColumn("bit", bit).mapInArrow(cut, f"id {id_type}, fragment int, keys array<long>")
+    return texts.withColumn("bit", bit).mapInArrow(read, f"id {id_type}, {columns}")
+
+
+def segments(texts: DataFrame, wanted: DataFrame, levels: np.ndarray, bounds: np.ndarray) -> DataFrame:
+    """The sets of the ``wanted`` ids, cut into fragments of the global order."""
+    shared = texts.sparkSession.sparkContext.broadcast((levels, bounds))
+
+    def cut(hashes: np.ndarray) -> Iterator[tuple]:
+        levels, bounds = shared.value
+        keys = ordered_keys(hashes, levels)
+        return ((i, part) for i, part in enumerate(np.split(keys, np.searchsorted(keys, bounds))) if len(part))
+
+    return sets_of(texts, wanted, cut, "fragment long, keys array<long>")
 
 
 def linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b, na, nb) that are similar: partial overlaps, summed per pair."""
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("keys").alias("ka"))
-    right = parts.select(F.col("id").alias("b"), "fragment", F.col("keys").alias("kb"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+    # Many documents are tested against few others, whose sets alone travel to them.
+    others = parts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+    right = others.select(F.col("id").alias("b"), "fragment", F.col("keys").alias("kb"))
+    overlaps = left.join(pairs, "a").join(right, ["b", "fragment"]).select(
         "a", "b", "na", "nb", "fragment", F.size(F.array_intersect("ka", "kb")).alias("both")
     )
     # A repeated row repeats its fragments, so each fragment counts once.
@@ -224,9 +263,18 @@ def connected(links: DataFrame) -> DataFrame:
         before = after
 
 
-def similar_length(x: str | Column, y: str | Column) -> Column:
-    x, y = (F.col(c) if isinstance(c, str) else c for c in (x, y))
-    return (100 * x >= PERCENT * y) & (100 * y >= PERCENT * x)
+def least_common(x: Column, y: Column) -> Column:
+    """How many of their first shingles similar sets of ``x`` and ``y`` shingles share at least.
+
+    Of the set whose first shingles end earlier in the order, those that the other has too
+    are also among the other's first ones; all but the rest of the set must be.
+    """
+    overlap = F.ceil(PERCENT * (x + y) / (100 + PERCENT))
+    return overlap - F.greatest(F.lit(0), needed(F.greatest(x, y)) - SHARED)
+
+
+def similar_length(x: str, y: str) -> Column:
+    return (100 * F.col(x) >= PERCENT * F.col(y)) & (100 * F.col(y) >= PERCENT * F.col(x))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,53 +287,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("raw"))
-    counts = count_shingles(texts)
-    levels = np.minimum(4 * np.log2(counts + 1), 127).astype(np.uint64)
-    signed = cut_lineage(signatures(texts, levels), "signatures")
+    surveyed = cut_lineage(survey(texts), "survey")
+    counts = frequencies(surveyed.where("slice IS NOT NULL").select("slice", "counts"))
+    signed = surveyed.where("slice IS NULL").select("id", "n", "h1", "h2")
+    levels = frequency_levels(counts)
 
     # Equal sets are one node, named by its smallest id.
-    classes = signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("node"))
-    classes = cut_lineage(classes, "classes")
-    same = ["n", "h1", "h2"]
-    copies = signed.select("id", *same).join(classes, same).where("id != node").select("id")
-    nodes = signed.join(cut_lineage(copies, "copies"), "id", "left_anti")
-    keys = nodes.select("id", F.explode("first").alias("key"))
-    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    shared = cut_lineage(keys.join(several, "key"), "shared")
+    classes = cut_lineage(signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("node")), "classes")
+    group = Window.partitionBy("key")
+    shared = first_shingles(texts, levels).select("key", "h1", F.min("h1").over(group).alias("lo"), F.max("h1").over(group).alias("hi"))
+    shared = cut_lineage(shared.where("lo < hi").select("key", "h1"), "shared").distinct()
+    shared = cut_lineage(shared.join(classes.select("h1", F.col("node").alias("id"), "n"), "h1").select("key", "id", "n"), "shared")
     # Documents that share much with many others are likely the originals of their group.
-    weights = shared.groupBy("id").agg(F.sum("docs").alias("weight"), F.count(F.lit(1)).alias("common"))
-    weights = weights.join(classes.select(F.col("node").alias("id"), "n"), "id")
-    weights = cut_lineage(weights.where(F.col("common") >= F.least(F.lit(SHARED), needed(F.col("n")))), "weights")
-    shared = cut_lineage(shared.join(weights, "id").select("key", "id", "n", "weight"), "shared")
+    several = shared.groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
+    weights = shared.join(several, "key").groupBy("id", "n").agg(F.sum("docs").alias("weight"), F.count(F.lit(1)).alias("common"))
+    weights = cut_lineage(weights.where(F.col("common") >= F.least(F.lit(SHARED), needed(F.col("n")))).drop("n"), "weights")
+    shared = cut_lineage(shared.join(weights, "id"), "shared")
     parts = cut_lineage(segments(texts, weights, levels, fragment_bounds(counts, levels, FRAGMENTS)), "segments")
 
     links = tested = components = None
-    for step in range(HUB_ROUNDS + 1):
-        placed = shared.withColumn("c", F.col("id"))
-        if components is not None:
-            placed = shared.join(components, "id", "left").withColumn("c", F.coalesce("component", "id"))
-        apart = placed.groupBy("key").agg(
-            F.min("c").alias("lo"), F.max("c").alias("hi"),
-            F.max(F.struct(F.col("weight") if step == 0 else F.xxhash64("id", F.lit(step)), "id", "n", "c")).alias("hub"),
-        ).where("lo < hi")
-        if step < HUB_ROUNDS:
-            others = apart.select("key", F.col("hub.id").alias("id2"), F.col("hub.n").alias("n2"), F.col("hub.c").alias("c2"))
-            differ = F.col("c") != F.col("c2")
-        else:
-            placed = cut_lineage(placed.join(apart.select("key"), "key").select("key", "id", "n", "c"), "apart")
-            others = placed.select("key", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("c").alias("c2"))
-            differ = F.col("c") < F.col("c2")
-        found = placed.join(others, "key").where(differ & similar_length("n", "n2"))
-        a_first = F.col("id") < F.col("id2")
-        pair = lambda x, y: F.when(a_first, F.col(x)).otherwise(F.col(y))
-        # The last round sees all that two documents share; before it, too few only postpones a test.
-        pairs = (
-            found.select(pair("id", "id2").alias("a"), pair("id2", "id").alias("b"), pair("n", "n2").alias("na"), pair("n2", "n").alias("nb"))
-            .groupBy("a", "b", "na", "nb")
-            .agg(F.count(F.lit(1)).alias("common"))
-            .where(F.col("common") >= F.least(F.lit(SHARED), needed(F.greatest("na", "nb"))))
-            .drop("common")
-        )
+
+    def test(pairs: DataFrame) -> None:
+        """Test pairs (a, b, na, nb) that no earlier round has tested, and join what is linked."""
+        nonlocal links, tested, components
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
@@ -295,6 +319,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             links = new if links is None else links.unionByName(new)
             components = connected(links)
 
+    def placed(rows: DataFrame) -> DataFrame:
+        if components is None:
+            return rows.withColumn("c", F.col("id"))
+        return rows.join(components, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+
+    for step in range(HUB_ROUNDS):
+        rows = placed(shared)
+        order = F.col("weight") if step == 0 else F.xxhash64("id", F.lit(step))
+        hubs = rows.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.max(F.struct(order, "id", "n", "common", "c")).alias("hub"))
+        hubs = hubs.where("lo < hi").select("key", F.col("hub.id").alias("b"), F.col("hub.n").alias("nb"), F.col("hub.common").alias("common_b"), F.col("hub.c").alias("cb"))
+        enough = F.least("common", "common_b") >= least_common(F.col("n"), F.col("nb"))
+        met = rows.join(hubs, "key").where((F.col("c") != F.col("cb")) & similar_length("n", "nb") & enough)
+        # Each document is tested against the one hub that it shares most first shingles with.
+        both = met.groupBy("id", "n", "b", "nb").agg(F.count(F.lit(1)).alias("both"))
+        best = both.groupBy("id", "n").agg(F.max(F.struct("both", "b", "nb")).alias("hub"))
+        test(best.select(F.col("id").alias("a"), "hub.b", F.col("n").alias("na"), "hub.nb"))
+
+    rows = placed(shared)
+    apart = rows.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.count(F.lit(1)).alias("docs")).where("lo < hi")
+    rows = rows.join(apart.select("key", "docs"), "key")
+    # Each document's shingles from the rarest on.  At the first that a pair shares, enough of both lists must be left.
+    own = Window.partitionBy("id")
+    left = F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("docs", "key")) + 1
+    rows = cut_lineage(rows.select("key", "id", "n", "c", left.alias("left")), "apart")
+    others = rows.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("c").alias("cb"), F.col("left").alias("left_b"))
+    enough = F.least("left", "left_b") >= least_common(F.col("n"), F.col("nb"))
+    met = rows.join(others, "key").where((F.col("c") < F.col("cb")) & similar_length("n", "nb") & enough)
+    test(met.select(F.col("id").alias("a"), "b", F.col("n").alias("na"), "nb").distinct())
+
     named = classes.join(components.withColumnRenamed("id", "node"), "node", "left").select(
         "n", "h1", "h2", F.coalesce("component", "node").alias("component_id")
     )
