@@ -5,7 +5,9 @@ Its result is written as Parquet under the folder in ``spark.checkpoint.dir`` an
 again, so a lost executor costs no more than the current stage.
 
 Documents may lack an id or share one.  So the first stage numbers its rows, the number is
-written with them, and later stages join their decisions back by it.
+written with them, and later stages join their decisions back by it.  A null text counts as
+an empty one, and equal documents are kept apart only by the number.  Other columns pass
+through unchanged, whatever their names; only those that begin with ``corpus_`` are taken.
 """
 
 from __future__ import annotations
@@ -41,8 +43,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    docs = numbered(docs)
-    return one_of_each(docs, exact_dedup.exact_duplicates(docs, ROW).select(ROW, F.col("keep_id").alias("group")))
+    return exact_dedup.first_of_equal_texts(numbered(docs), tie_col=ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of all sources: each document as often as the mix takes it."""
     docs = numbered(docs)
     # The draw goes by document id, so that it does not depend on how the rows were numbered.
-    drawn = docs.withColumn("draw", F.coalesce("doc_id", F.col(ROW).cast(docs.schema["doc_id"].dataType)))
-    copies = mixing.mix_sources(drawn, ROW, draw_col="draw").where("copies > 0").select(ROW, "copies")
-    taken = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select([c for c in docs.columns if c != ROW])
+    draw = F.coalesce("doc_id", F.col(ROW).cast(docs.schema["doc_id"].dataType))
+    drawn = docs.select(ROW, "source", "text", draw.alias("draw"))
+    times = F.sequence(F.lit(1), F.col("copies").cast("int")).alias("corpus_copies")
+    copies = mixing.mix_sources(drawn, ROW, draw_col="draw").where("copies > 0").select(ROW, times)
+    kept = [c for c in docs.columns if c != ROW]
+    return docs.join(copies, ROW).select(*kept, F.explode("corpus_copies").alias("corpus_copy")).select(kept)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
