@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 CURLY_TO_STRAIGHT = ("“”‘’", "\"\"''")
 # What may follow a value inside an object or array; white space before it is allowed.
-CLOSER = r"(?=\s*[\]}])"
-AFTER_VALUE = r"(?=\s*[,\]}])"
+CLOSER = r"(?=\s*[}\]])"
+AFTER_VALUE = r"(?=\s*[,}\]])"
 
 
 def without_comments(text: Column) -> Column:
@@ -26,7 +26,7 @@ def without_comments(text: Column) -> Column:
     links inside strings stay.
     """
     blocks = F.regexp_replace(text, r"/\*[^*]*+(?:\*(?!/)[^*]*+)*+\*/", "")
-    return F.regexp_replace(blocks, r"(?mdU)(^|[{,]\s*)//.*", "$1")
+    return F.regexp_replace(blocks, r"(?mdU)(^|[,{]\s*)//.*", "$1")
 
 
 def without_last_commas(text: Column) -> Column:

@@ -18,6 +18,7 @@ from floodlake.operators import catalog as C
 from floodlake.operators import fields as fl
 from floodlake.operators import presentation as P
 from floodlake.operators import reports as R
+from floodlake.operators import events
 from floodlake.session import read_table, scratch_path
 from floodlake.sources import metadata, published
 
@@ -336,6 +337,11 @@ def wide_catalog_dates(spark: SparkSession, root: str) -> DataFrame:
     return recs.select("s3_key", "date_raw", "date_ymd")
 
 
+def flood_events(spark: SparkSession, root: str) -> DataFrame:
+    """The flood event that each dated map belongs to."""
+    return events.flood_events(catalog(spark, root, ["date_ymd", "bbox"]))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL over the input tables (registered as views under their names) that states
 # what some of the jobs above return; the tests compare the jobs with it.

@@ -17,6 +17,7 @@ from floodlake.functions import geometry as G
 from floodlake.functions import spatial as S
 from floodlake.operators import extents as X
 from floodlake.operators import tiles as TI
+from floodlake.operators.recurrence import recurrence
 from floodlake.plans import catalog as cat
 from floodlake.session import cut_lineage, read_table, scratch_path
 
@@ -168,6 +169,11 @@ def features_at_points(spark: SparkSession, root: str) -> DataFrame:
     return points_in_shapes(probes.select("probe_id", "lon", "lat"), shapes(spark, root))
 
 
+def flood_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each cell of a 0.01 degree grid was seen flooded."""
+    return recurrence(shapes(spark, root, "date_ymd"))
+
+
 def _pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     feats = simplified(spark, root)
     return feats, cut_lineage(TI.pyramid(feats), "tile-pairs")
