@@ -270,30 +270,3 @@ def prepare_for_tiles(extents: DataFrame, include: list[str] | None = None) -> D
             out.append(F.lit(None).cast("string").alias(c))
     extras = [F.col(c) for c in (include or []) if has(c) and c not in TILE_KEPT]
     return extents.filter(F.col("geom").isNotNull()).select(*out, *extras, "geom")
-
-
-_FEATURE_LINE = (
-    "struct<type:string,crs:struct<properties:struct<name:string>>,geometry:string,"
-    "properties:map<string,string>>"
-)
-
-
-def read_geojson_lines(spark, path: str) -> DataFrame:
-    """Extent features from GeoJSON lines (one Feature per line): properties as text, ``geom``.
-
-    Empty input is an error.  Features without a CRS are lon/lat; a CRS other than
-    lon/lat is kept in ``crs_name`` so callers can warn or convert.
-    """
-    lines = spark.read.text(path)
-    feats = lines.select(F.from_json(F.col("value"), _FEATURE_LINE).alias("f")).filter(F.col("f").isNotNull())
-    if feats.limit(1).count() == 0:
-        raise ValueError(f"no features in {path}")
-    geom = F.struct(
-        G.geometry_type(F.col("f.geometry")).alias("type"), G.polygon_parts(F.col("f.geometry")).alias("parts")
-    )
-    keys = EXTENT_PROPERTIES
-    return feats.select(
-        *[F.col("f.properties").getItem(k).alias(k) for k in keys],
-        F.col("f.crs.properties.name").alias("crs_name"),
-        geom.alias("geom"),
-    )

@@ -20,6 +20,7 @@ from floodlake.operators import tiles as TI
 from floodlake.operators.recurrence import recurrence
 from floodlake.plans import catalog as cat
 from floodlake.session import cut_lineage, read_table, scratch_path
+from floodlake.sources import extent_files
 
 # Catalog fields attached to features before tiling.
 ENRICH_FIELDS = ["quality", "source", "access_rights", "file_name"]
@@ -62,6 +63,24 @@ def build_extents(spark: SparkSession, root: str) -> DataFrame:
     return feats.drop("geom", "vertices", "s3_prefix", "source", "access_rights")
 
 
+def read_extents(spark: SparkSession, root: str) -> DataFrame:
+    """The extent features written in both file formats and read back, with the size of their shapes."""
+    feats, out = simplified(spark, root), scratch_path(spark, "extents")
+    if not X.write_geojson_lines(feats, f"{out}/geojson"):
+        raise ValueError("no features to write")
+    extent_files.write_geoparquet(feats.drop("vertices"), f"{out}/geoparquet")
+    parts = F.col("geom.parts")
+    rings = F.aggregate(parts, F.lit(0), lambda n, p: n + F.size(p))
+    read = [
+        extent_files.read_extents(spark, f"{out}/{name}", name).select(
+            F.lit(name).alias("format"), "feature_id", "site_id", "tier", "event_date",
+            F.size(parts).alias("parts"), rings.alias("rings"),
+        )
+        for name in ("geojson", "geoparquet")
+    ]
+    return read[0].unionByName(read[1])
+
+
 def enrich_extents(spark: SparkSession, root: str) -> DataFrame:
     c = cat.catalog(spark, root, ["geometry", *ENRICH_FIELDS])
     feats = cut_lineage(X.simplify(X.with_shapes(c)), "simplified").filter(F.col("geom").isNotNull())
@@ -209,10 +228,17 @@ def write_tiles(spark: SparkSession, root: str) -> DataFrame:
     return publish_tiles(feats, pairs, scratch_path(spark, "tiles"))
 
 
+def tiles_from_features(features: DataFrame, out: str, include: list[str] | None = None) -> DataFrame:
+    """Conform extent features, cut the pyramid and publish its tiles under ``out``.
+
+    The features can come from the catalog or from a file read by ``read_extents``.
+    """
+    conformed = cut_lineage(X.prepare_for_tiles(features, include), "tile-features")
+    return publish_tiles(conformed, cut_lineage(TI.pyramid(conformed), "tile-pairs"), out)
+
+
 def build_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Tile build end to end: extents joined with catalog fields, conformed, cut, written."""
     c = cat.catalog(spark, root, ["geometry", *X.SOURCE_FIELDS, *ENRICH_FIELDS])
     feats, _ = X.build_extents(X.with_shapes(c))
-    conformed = cut_lineage(X.prepare_for_tiles(X.enrich(feats, c, ENRICH_FIELDS), ENRICH_FIELDS), "tile-features")
-    pairs = cut_lineage(TI.pyramid(conformed), "tile-pairs")
-    return publish_tiles(conformed, pairs, scratch_path(spark, "tiles"))
+    return tiles_from_features(X.enrich(feats, c, ENRICH_FIELDS), scratch_path(spark, "tiles"), ENRICH_FIELDS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floodlake.operators import extents as X
 from floodlake.sources import metadata
+from floodlake.sources.extent_files import read_extents
 
 
 def test_scan_keeps_metadata_files_and_repairs_bytes(spark, scratch_dir):
@@ -38,7 +39,7 @@ def test_geojson_lines_round_trip(spark, scratch_dir):
             df = df.withColumn(c, F.lit(None).cast("string"))
     path = os.path.join(scratch_dir, "lines")
     assert X.write_geojson_lines(df, path)
-    back = {r.feature_id: r for r in X.read_geojson_lines(spark, path).collect()}
+    back = {r.feature_id: r for r in read_extents(spark, path, "geojson").collect()}
     assert back["f1"].tier == "Tier_1" and back["f1"].geom.parts == [[ring]]
     assert back["f2"].geom.type == "MultiPolygon" and len(back["f2"].geom.parts) == 2
     assert not X.write_geojson_lines(df.filter("false"), os.path.join(scratch_dir, "none"))
