@@ -23,14 +23,18 @@ lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodlake.functions import crs as K
 from floodlake.functions import geometry as G
+from floodlake.functions.spans import spans
 from floodlake.operators import rasters
 from floodlake.session import cut_lineage, spread
 
@@ -210,28 +214,29 @@ def target_grids(doms: DataFrame) -> DataFrame:
     )
 
 
+def _domain_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            run, parts, *grid = (batch.column(c)[i].as_py() for c in range(5))
+            row, first, last = spans(parts, *grid)
+            columns = [pa.array([run] * len(row), pa.int64()), *(pa.array(c, pa.int32()) for c in (row, first, last))]
+            yield pa.RecordBatch.from_arrays(columns, ["run_id", "ty", "first", "last"])
+
+
 def target_cells(grids_t: DataFrame) -> DataFrame:
     """Target cells whose centre lies in the run's domain: ``run_id, tx, ty, cx, cy``.
 
-    Rows (``ty``) are generated first and spread over the cluster by ``(run_id, ty)``
-    before the columns are generated, so a large domain is produced by many tasks.
+    Per row (``ty``) only the ends of its runs inside the domain are computed.  These are
+    spread over the cluster before the cells between them are listed, so a large domain is
+    produced by many tasks.
     """
-    res, x0, y0 = F.col("t_res"), F.col("t_x0"), F.col("t_y0")
-    staged = grids_t.filter(F.col("xmin").isNotNull()).select(
-        "run_id", "dom", "t_res", "t_x0", "t_y0",
-        F.floor((F.col("xmin") - x0) / res).cast("int").alias("_tx0"),
-        (F.ceil((F.col("xmax") - x0) / res) - 1).cast("int").alias("_tx1"),
-        F.floor((y0 - F.col("ymax")) / res).cast("int").alias("_ty0"),
-        (F.ceil((y0 - F.col("ymin")) / res) - 1).cast("int").alias("_ty1"),
-    )
-    n = int(grids_t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = staged.select("*", F.explode(F.sequence("_ty0", "_ty1")).alias("ty")).repartition(n, "run_id", "ty")
-    cols = rows.select("*", F.explode(F.sequence("_tx0", "_tx1")).alias("tx"))
-    cx = x0 + (F.col("tx") + 0.5) * res
-    cy = y0 - (F.col("ty") + 0.5) * res
-    centred = cols.select("run_id", "tx", "ty", "dom", cx.alias("cx"), cy.alias("cy"))
-    geom = F.struct(F.lit("MultiPolygon").alias("type"), F.col("dom").alias("parts"))
-    return centred.filter(G.point_in_geometry(geom, F.col("cx"), F.col("cy"))).drop("dom")
+    domain = grids_t.filter(F.col("xmin").isNotNull()).select("run_id", "dom", "t_x0", "t_y0", "t_res")
+    runs = spread(spread(domain, "run_id").mapInArrow(_domain_runs, "run_id long, ty int, first int, last int"), "run_id", "ty")
+    cells = runs.select("run_id", "ty", F.explode(F.sequence("first", "last")).alias("tx"))
+    grid = grids_t.select("run_id", "t_x0", "t_y0", "t_res")
+    cx = F.col("t_x0") + (F.col("tx") + 0.5) * F.col("t_res")
+    cy = F.col("t_y0") - (F.col("ty") + 0.5) * F.col("t_res")
+    return cells.join(grid, "run_id").select("run_id", "tx", "ty", cx.alias("cx"), cy.alias("cy"))
 
 
 def _wet_dry(value: Column) -> Column:

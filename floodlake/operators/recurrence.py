@@ -18,13 +18,12 @@ def flooded_spans(floods: DataFrame, size: float = CELL_DEG) -> DataFrame:
 
     def cover(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                runs = list(spans(batch.column(1)[i].as_py() or [], size))
-                if runs:
-                    cy, first, last = zip(*runs, strict=True)
-                    day = batch.column(0).take(pa.array([i] * len(runs)))
-                    columns = [day, *(pa.array(c, pa.int32()) for c in (cy, first, last))]
-                    yield pa.RecordBatch.from_arrays(columns, ["date_ymd", "cy", "first", "last"])
+            for i, parts in enumerate(batch.column(1).to_pylist()):
+                row, first, last = spans(parts, 0.0, 0.0, size)
+                day = batch.column(0).take(pa.array([i] * len(row), pa.int32()))
+                # Rows are counted down from latitude 0, cells of the result up.
+                columns = [day, *(pa.array(c, pa.int32()) for c in (-1 - row, first, last))]
+                yield pa.RecordBatch.from_arrays(columns, ["date_ymd", "cy", "first", "last"])
 
     shapes = floods.select("date_ymd", F.col("geometry.parts").alias("parts"))
     return spread(shapes).mapInArrow(cover, "date_ymd date, cy int, first int, last int")

@@ -4,9 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-import numpy as np
-
-from floodlake.functions import spans as S
+from floodlake.functions.spans import spans
 from floodlake.operators.events import flood_events
 from floodlake.operators.recurrence import recurrence
 
@@ -36,20 +34,27 @@ def random_ring(rng, reach):
     return [[rng.uniform(-reach, reach), rng.uniform(-reach, reach)] for _ in range(rng.randint(3, 9))]
 
 
-def test_spans_equal_a_test_of_every_centre(monkeypatch):
-    """Crossing rings, overlapping parts and holes that stick out included, in one band and in several."""
+def test_spans_equal_a_test_of_every_centre():
+    """Crossing rings, overlapping parts and holes that stick out included."""
     rng = random.Random(3)
-    for case in range(150):
+    for _ in range(150):
         parts = [[random_ring(rng, 0.1), *[random_ring(rng, 0.05) for _ in range(rng.randint(0, 2))]] for _ in range(rng.randint(1, 3))]
-        monkeypatch.setattr(S, "BAND_CELLS", 1 << 22 if case % 2 else 30)
-        runs = list(S.spans(parts, 0.01))
-        cells = [(cx, cy) for cy, first, last in runs for cx in range(first, last + 1)]
+        cells = [(cx, -1 - row) for row, first, last in zip(*spans(parts, 0.0, 0.0, 0.01)) for cx in range(first, last + 1)]
         assert len(cells) == len(set(cells)) and set(cells) == cells_inside(parts, 0.01)
 
 
 def test_spans_of_nothing():
-    assert list(S.spans([], 1.0)) == list(S.spans([[], [[]]], 1.0)) == []
-    assert list(S.spans([[[[0.1, 0.1], [0.2, 0.1], [0.2, 0.2]]]], 1.0)) == []
+    for parts in ([], [[], [[]]], [[[[0.1, 0.1], [0.2, 0.1], [0.2, 0.2]]]]):
+        assert [len(x) for x in spans(parts, 0.0, 0.0, 1.0)] == [0, 0, 0]
+
+
+def test_centres_on_the_border_belong_to_the_lower_left():
+    """A box shifted by half a cell, in a cell size that binary fractions cannot hold."""
+    for size in (0.1, 0.3, 1 / 3, 10.0):
+        left, top = 7 * size, 5 * size
+        box = [[left + (i + 0.5) * size, top - (j + 0.5) * size] for i, j in ((2, 1), (6, 1), (6, 4), (2, 4))]
+        rows, first, last = spans([[box]], left, top, size)
+        assert (rows.tolist(), set(first.tolist()), set(last.tolist())) == ([2, 3, 4], {2}, {5})
 
 
 def square(x, y, side):
