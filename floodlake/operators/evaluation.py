@@ -257,18 +257,23 @@ def _role_params(grids_t: DataFrame, role: str, prefix: str) -> DataFrame:
     )
 
 
-def _votes(cells: DataFrame, params: DataFrame) -> DataFrame:
-    """Majority per target cell from sources at least as fine as the target."""
-    p = params.filter("coarsen")
-    joined = cells.filter(F.col("value").isin(0, 1, 2)).join(p, "raster_id")
+def voting_cells(cells: DataFrame, params: DataFrame) -> DataFrame:
+    """Valid cells of sources at least as fine as the target, each with the target cell it votes for."""
+    joined = cells.filter(F.col("value").isin(0, 1, 2)).join(params.filter("coarsen"), "raster_id")
     sx = F.col("s_x0") + (F.col("px") + 0.5) * F.col("s_res")
     sy = F.col("s_y0") - (F.col("py") + 0.5) * F.col("s_res")
     x, y = K.convert(F.col("s_crs"), F.col("target_crs_eff"), sx, sy)
     tx = F.floor((x - F.col("t_x0")) / F.col("t_res")).cast("int")
     ty = F.floor((F.col("t_y0") - y) / F.col("t_res")).cast("int")
+    return joined.select("run_id", "role", tx.alias("tx"), ty.alias("ty"), "raster_id", "px", "py", "value")
+
+
+def _votes(cells: DataFrame, params: DataFrame) -> DataFrame:
+    """Majority per target cell from sources at least as fine as the target."""
     wet = F.col("value").isin(1, 2)
     return (
-        joined.select("run_id", "role", tx.alias("tx"), ty.alias("ty"), wet.alias("_wet"))
+        voting_cells(cells, params)
+        .select("run_id", "role", "tx", "ty", wet.alias("_wet"))
         .groupBy("run_id", "role", "tx", "ty")
         .agg(F.count_if("_wet").alias("_w"), F.count_if(~F.col("_wet")).alias("_d"))
         .select(
@@ -465,3 +470,62 @@ def building_scores(labels: DataFrame, grids_t: DataFrame, buildings: DataFrame,
         "run_id", n.alias("buildings"), tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"),
         *metric_columns(tp, fp, fn),
     )
+
+
+# ---------------------------------------------------------------- what evaluations compared
+
+def coverage(labels: DataFrame, cells: DataFrame, grids_t: DataFrame, grids: DataFrame) -> DataFrame:
+    """Per benchmark raster, how many of its cells any run compared: ``cells, compared_cells, share``.
+
+    A labelled target cell is traced back to the benchmark cells that voted for it, or to
+    the one that holds its centre.  Each source cell counts once, however many runs used it.
+    """
+    params = _role_params(grids_t, "benchmark", "b")
+    keys = ["run_id", "tx", "ty"]
+    voted = voting_cells(cells, params).join(labels.select(keys), keys, "left_semi").select("raster_id", "px", "py")
+    sampled = labels.select(keys).join(params.filter(~F.col("coarsen")), "run_id")
+    cx = F.col("t_x0") + (F.col("tx") + 0.5) * F.col("t_res")
+    cy = F.col("t_y0") - (F.col("ty") + 0.5) * F.col("t_res")
+    sx, sy = K.convert(F.col("target_crs_eff"), F.col("s_crs"), cx, cy)
+    nearest = sampled.select(
+        "raster_id",
+        F.floor((sx - F.col("s_x0")) / F.col("s_res")).cast("int").alias("px"),
+        F.floor((F.col("s_y0") - sy) / F.col("s_res")).cast("int").alias("py"),
+    )
+    compared = voted.unionByName(nearest).distinct().groupBy("raster_id").agg(F.count(F.lit(1)).alias("compared_cells"))
+    size = F.col("width").cast("bigint") * F.col("height")
+    found = F.coalesce("compared_cells", F.lit(0).cast("bigint"))
+    return grids.filter("role = 'benchmark'").join(compared, "raster_id", "left").select(
+        "raster_id", size.alias("cells"), found.alias("compared_cells"), _safe_ratio(found, size).alias("share")
+    )
+
+
+def consensus(labels: DataFrame, grids_t: DataFrame) -> DataFrame:
+    """Scores of the majority vote of all models that were run against one benchmark.
+
+    Runs with the same benchmark, target system and cell size are a group.  Several runs of
+    one model count as one.  Only cells labelled for every model of the group are counted,
+    and a tie is wet.  Groups of one model give no row.
+    """
+    group = ["benchmark_raster_id", "target_crs", "target_res"]
+    runs = grids_t.select(
+        "run_id", F.col("b_raster_id").alias("benchmark_raster_id"), F.col("target_crs_eff").alias("target_crs"),
+        F.col("t_res").alias("target_res"), "m_raster_id",
+    )
+    groups = runs.groupBy(group).agg(F.count_distinct("m_raster_id").alias("models")).where("models > 1")
+    cell = [*group, "tx", "ty"]
+    by_model = labels.join(runs.join(groups, group), "run_id").groupBy(*cell, "models", "m_raster_id").agg(
+        F.max(F.col("label").isin("TP", "FP")).alias("wet"), F.max(F.col("label").isin("TP", "FN")).alias("truth")
+    )
+    votes = by_model.groupBy(*cell, "models").agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if("wet").alias("wet"), F.max("truth").alias("truth")
+    ).where("labelled = models")
+    vote = 2 * F.col("wet") >= F.col("models")
+    truth = F.col("truth")
+    counts = votes.groupBy(group).agg(
+        F.count_if(vote & truth).alias("tp"), F.count_if(vote & ~truth).alias("fp"),
+        F.count_if(~vote & truth).alias("fn"), F.count_if(~vote & ~truth).alias("tn"),
+    )
+    named = ["tp", "fp", "fn", "tn"]
+    scored = groups.join(counts, group, "left").fillna(0, named)
+    return scored.select(*group, "models", *named, *metric_columns(F.col("tp"), F.col("fp"), F.col("fn")))

@@ -18,7 +18,7 @@ from floodlake.operators import catalog as C
 from floodlake.operators import fields as fl
 from floodlake.operators import presentation as P
 from floodlake.operators import reports as R
-from floodlake.operators import events
+from floodlake.operators import changes, events
 from floodlake.session import read_table, scratch_path
 from floodlake.sources import metadata, published
 
@@ -337,6 +337,11 @@ def wide_catalog_dates(spark: SparkSession, root: str) -> DataFrame:
     return recs.select("s3_key", "date_raw", "date_ymd")
 
 
+def metadata_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields changed between successive versions of each metadata document."""
+    return changes.metadata_changes(listing(spark, root))
+
+
 def flood_events(spark: SparkSession, root: str) -> DataFrame:
     """The flood event that each dated map belongs to."""
     return events.flood_events(catalog(spark, root, ["date_ymd", "bbox"]))
