@@ -13,7 +13,7 @@ shingles to be similar.  So no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -187,8 +187,8 @@ def first_shingles(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     return texts.mapInArrow(first, "key long, h1 long")
 
 
-def sets_of(texts: DataFrame, wanted: DataFrame, cut: Callable[[np.ndarray], Iterable[tuple]], columns: str) -> DataFrame:
-    """What ``cut`` makes of the shingle sets of the ``wanted`` ids: their id and its ``columns``.
+def segments(texts: DataFrame, wanted: DataFrame, levels: np.ndarray, bounds: np.ndarray) -> DataFrame:
+    """The sets of the ``wanted`` ids, cut into fragments of the global order.
 
     The texts are read again and filtered by a table of bits of fixed size.  An id outside
     ``wanted`` may pass it, which costs a little work and changes nothing.
@@ -199,33 +199,25 @@ def sets_of(texts: DataFrame, wanted: DataFrame, cut: Callable[[np.ndarray], Ite
     table = np.zeros(FILTER_BITS // 32, np.int64)
     for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas().itertuples():
         table[row.word] = row.bits
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-    schema = pa.schema([(name, pa.list_(pa.int64()) if kind == "array<long>" else pa.int64()) for name, kind in (c.split() for c in columns.split(", "))])
+    shared = texts.sparkSession.sparkContext.broadcast((table, levels, bounds))
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, levels, bounds = shared.value
+        each = len(bounds) + 1
         for batch in batches:
             bits = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((table[bits // 32] >> (bits % 32)) & 1 == 1))
-            found = [(row, *part) for row, raw in enumerate(batch.column(1).to_pylist()) for part in cut(shingle_set(raw))]
-            rows, *parts = zip(*found, strict=True) if found else [()] * (1 + len(schema))
-            arrays = [pa.array(x, kind) for x, kind in zip(parts, schema.types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), *arrays], ["id", *schema.names])
+            keys = [ordered_keys(shingle_set(raw), levels) for raw in batch.column(1).to_pylist()]
+            if keys:
+                sizes = np.concatenate([np.diff([0, *np.searchsorted(k, bounds), len(k)]) for k in keys])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(keys)))
+                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), each)))
+                numbers = pa.array(np.tile(np.arange(each, dtype=np.int32), len(keys)))
+                whole = pa.RecordBatch.from_arrays([ids, numbers, lists], ["id", "fragment", "keys"])
+                yield whole.filter(pa.array(sizes > 0))
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.withColumn("bit", bit).mapInArrow(read, f"id {id_type}, {columns}")
-
-
-def segments(texts: DataFrame, wanted: DataFrame, levels: np.ndarray, bounds: np.ndarray) -> DataFrame:
-    """The sets of the ``wanted`` ids, cut into fragments of the global order."""
-    shared = texts.sparkSession.sparkContext.broadcast((levels, bounds))
-
-    def cut(hashes: np.ndarray) -> Iterator[tuple]:
-        levels, bounds = shared.value
-        keys = ordered_keys(hashes, levels)
-        return ((i, part) for i, part in enumerate(np.split(keys, np.searchsorted(keys, bounds))) if len(part))
-
-    return sets_of(texts, wanted, cut, "fragment long, keys array<long>")
+    return texts.withColumn("bit", bit).mapInArrow(cut, f"id {id_type}, fragment int, keys array<long>")
 
 
 def linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
