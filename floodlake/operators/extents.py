@@ -7,13 +7,17 @@ Douglas–Peucker with a topology check has no built-in expression.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodlake.functions import geometry as G
+from floodlake.functions.shape_problems import shape_problem
 from floodlake.functions.simplify import simplify_parts
+from floodlake.operators.fields import GEOMETRY_KEY, member
 from floodlake.session import spread
 
 # Simplification tolerance in Web-Mercator metres.
@@ -148,6 +152,22 @@ def build_extents(catalog: DataFrame, tolerance: float = TOLERANCE_M) -> tuple[D
     return split_extents(build_extents_table(catalog, tolerance))
 
 
+def shape_problems(documents: DataFrame) -> DataFrame:
+    """``s3_key, problem`` of each document (``s3_key, doc``) whose flood shape is missing or broken.
+
+    The problem is the first that applies: missing, malformed, empty, short_ring, open_ring,
+    crossing (edges cross) or hole_outside.
+    """
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems = pa.array([shape_problem(text) for text in batch.column(1).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), problems], ["s3_key", "problem"])
+
+    shapes = documents.select("s3_key", F.to_json(member(F.col("doc"), GEOMETRY_KEY)).alias("shape"))
+    return spread(shapes, "s3_key").mapInArrow(check, "s3_key string, problem string").where("problem IS NOT NULL")
+
+
 def geojson_geometry(geom: Column) -> Column:
     """GeoJSON geometry object of a shape struct (Polygon when it has one part)."""
     parts = geom.getField("parts")

@@ -20,7 +20,7 @@ from floodlake.operators import tiles as TI
 from floodlake.operators.recurrence import recurrence
 from floodlake.plans import catalog as cat
 from floodlake.session import cut_lineage, read_table, scratch_path
-from floodlake.sources import extent_files
+from floodlake.sources import extent_files, metadata
 
 # Catalog fields attached to features before tiling.
 ENRICH_FIELDS = ["quality", "source", "access_rights", "file_name"]
@@ -63,6 +63,12 @@ def build_extents(spark: SparkSession, root: str) -> DataFrame:
     return feats.drop("geom", "vertices", "s3_prefix", "source", "access_rights")
 
 
+def invalid_extents_report(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog records whose flood shape is missing, broken or crosses itself."""
+    documents = metadata.object_documents(cat.listing(spark, root))
+    return X.shape_problems(documents).join(cat.catalog(spark, root, []).select("s3_key", "id"), "s3_key").select("s3_key", "id", "problem")
+
+
 def read_extents(spark: SparkSession, root: str) -> DataFrame:
     """The extent features written in both file formats and read back, with the size of their shapes."""
     feats, out = simplified(spark, root), scratch_path(spark, "extents")
