@@ -403,7 +403,7 @@ def encode_layer(name: str, features: list[tuple[int, bytes, dict]]) -> bytes:
     return _bytes_field(3, layer)
 
 
-# ---------------------------------------------------------------- decoding (for checks)
+# ---------------------------------------------------------------- decoding
 
 def _read_varint(buf: bytes, i: int) -> tuple[int, int]:
     shift = result = 0
@@ -435,31 +435,41 @@ def _fields(buf: bytes):
         yield num, wire, v
 
 
+def _decoded_value(buf: bytes) -> str | float | int | bool | None:
+    """The value in a tile's value message, whose field number tells its type."""
+    for number, _, v in _fields(buf):
+        if number == 1:
+            return v.decode("utf-8")
+        if number in (2, 3):
+            return struct.unpack("<f" if number == 2 else "<d", v)[0]
+        if number == 4:
+            return v - (1 << 64) if v >> 63 else v
+        if number == 6:
+            return (v >> 1) ^ -(v & 1)
+        return bool(v) if number == 7 else v
+    return None
+
+
 def decode_tile(buf: bytes) -> list[dict]:
-    """Layers of a tile: name, extent, and features with id, type and tag count."""
+    """Layers of a tile: name, extent and features, each with id, type and properties."""
     layers = []
-    for num, _, payload in _fields(buf):
-        if num != 3:
-            continue
-        layer = {"name": None, "extent": None, "features": [], "keys": [], "version": None}
-        for n, _, v in _fields(payload):
-            if n == 1:
+    for payload in (v for number, _, v in _fields(buf) if number == 3):
+        layer = {"name": None, "extent": None, "version": None, "features": []}
+        keys, values, features = [], [], []
+        for number, _, v in _fields(payload):
+            if number == 1:
                 layer["name"] = v.decode("utf-8")
-            elif n == 5:
-                layer["extent"] = v
-            elif n == 15:
-                layer["version"] = v
-            elif n == 3:
-                layer["keys"].append(v.decode("utf-8"))
-            elif n == 2:
-                feat = {}
-                for fn, _, fv in _fields(v):
-                    if fn == 1:
-                        feat["id"] = fv
-                    elif fn == 3:
-                        feat["type"] = fv
-                    elif fn == 2:
-                        feat["tags"] = fv
-                layer["features"].append(feat)
+            elif number in (5, 15):
+                layer["extent" if number == 5 else "version"] = v
+            elif number in (2, 3, 4):
+                (features, keys, values)[number - 2].append(v)
+        for feature in features:
+            parts = {number: v for number, _, v in _fields(feature)}
+            tags, at = [], 0
+            while at < len(parts.get(2, b"")):
+                tag, at = _read_varint(parts[2], at)
+                tags.append(tag)
+            properties = {keys[k].decode("utf-8"): _decoded_value(values[v]) for k, v in zip(tags[::2], tags[1::2], strict=True)}
+            layer["features"].append({"id": parts.get(1), "type": parts.get(3), "properties": properties})
         layers.append(layer)
     return layers

@@ -8,6 +8,7 @@ several times.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -219,13 +220,18 @@ def tileset_summary(spark: SparkSession, root: str) -> DataFrame:
     return TI.summary(feats, pairs)
 
 
-def publish_tiles(feats: DataFrame, pairs: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
-    """Write every tile and the tileset metadata under ``out``; return the manifest."""
-    manifest = TI.write_tiles(TI.pyramid_pieces(feats), out, overwrite=overwrite)
+def publish_tiles(
+    feats: DataFrame, pairs: DataFrame, out: str, overwrite: bool = False, include: Iterable[str] = ()
+) -> DataFrame:
+    """Write every tile and the tileset metadata under ``out``; return the manifest.
+
+    Tiles carry the usual properties and those in ``include`` that the features have.
+    """
+    manifest = TI.write_tiles(TI.pyramid_pieces(feats, include=include), out, overwrite=overwrite)
     manifest = cut_lineage(manifest, "tile-manifest")
     summary = TI.summary(feats, pairs).first()
     if summary is not None:
-        TI.write_tileset_metadata(summary.asDict(), out)
+        TI.write_tileset_metadata(summary.asDict(), out, TI.carried_properties(feats, include))
     return manifest
 
 
@@ -240,11 +246,34 @@ def tiles_from_features(features: DataFrame, out: str, include: list[str] | None
     The features can come from the catalog or from a file read by ``read_extents``.
     """
     conformed = cut_lineage(X.prepare_for_tiles(features, include), "tile-features")
-    return publish_tiles(conformed, cut_lineage(TI.pyramid(conformed), "tile-pairs"), out)
+    return publish_tiles(conformed, cut_lineage(TI.pyramid(conformed), "tile-pairs"), out, include=include or ())
 
 
-def build_tiles(spark: SparkSession, root: str) -> DataFrame:
-    """Tile build end to end: extents joined with catalog fields, conformed, cut, written."""
+def enriched_features(spark: SparkSession, root: str) -> DataFrame:
+    """Extent features with the requested catalog fields."""
     c = cat.catalog(spark, root, ["geometry", *X.SOURCE_FIELDS, *ENRICH_FIELDS])
     feats, _ = X.build_extents(X.with_shapes(c))
-    return tiles_from_features(X.enrich(feats, c, ENRICH_FIELDS), scratch_path(spark, "tiles"), ENRICH_FIELDS)
+    return X.enrich(feats, c, ENRICH_FIELDS)
+
+
+def build_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Tile build end to end: extents joined with catalog fields, conformed, cut, written."""
+    return tiles_from_features(enriched_features(spark, root), scratch_path(spark, "tiles"), ENRICH_FIELDS)
+
+
+# What map clients read from a feature of the tiles.
+CLIENT_FIELDS = (
+    "feature_id string, site_id string, tier string, event_date string, event_ts int, metadata_url string, s3_prefix string, "
+    "geom_version int, resolution_m double, huc8 string, state string, basin string, source string, access_rights string, "
+    "quality string, file_name string"
+)
+
+
+def read_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The properties of every feature as the published tiles carry them.
+
+    All tiles with a feature should agree; one that does not shows up as a second row.
+    """
+    out = scratch_path(spark, "tiles")
+    manifest = tiles_from_features(enriched_features(spark, root), out, ENRICH_FIELDS)
+    return TI.read_tiles(manifest, out).select(F.from_json("properties", CLIENT_FIELDS).alias("p")).select("p.*").distinct()

@@ -1,6 +1,7 @@
 """Tile cover against a per-tile brute force, and vector tiles that decode."""
 
 import gzip
+import json
 import math
 import os
 
@@ -78,3 +79,24 @@ def test_thin_strips_past_coarse_borders_are_found():
         ring = np.array([[west, 10.0], [east, 10.0], [east, 10.01], [west, 10.01], [west, 10.0]])
         got = {x for z, x, _ in TL.cover([[ring]], 3, 14) if z == 14}
         assert got == {x14 - 3, x14 - 2, x14 - 1, x14}, border
+
+
+def test_tiles_carry_requested_fields(spark, scratch_dir):
+    """Every kind of value, and text that must arrive unchanged; null values are absent."""
+    ring = [[-95.0, 29.0], [-94.9, 29.0], [-94.9, 29.1], [-95.0, 29.0]]
+    rows = [
+        ("a", "Tier_1", -5, 0.1, ' "É́" ', "", [1.5, 2.0], ("Polygon", [[ring]])),
+        ("b", None, 7, None, None, "x", None, ("Polygon", [[ring]])),
+    ]
+    schema = "feature_id string, tier string, event_ts int, resolution_m double, quality string, hidden string, centroid array<double>, geom struct<type:string,parts:array<array<array<array<double>>>>>"
+    out = os.path.join(scratch_dir, "tiles")
+    pieces = TI.pyramid_pieces(spark.createDataFrame(rows, schema), 3, 10, include=["quality", "unknown"])
+    manifest = TI.write_tiles(pieces, out).cache()
+    read = TI.read_tiles(manifest, out).collect()
+    assert len(read) == sum(r.features for r in manifest.collect())
+    found = {}
+    for r in read:
+        properties = json.loads(r.properties)
+        found.setdefault(properties["feature_id"], []).append({k: v for k, v in properties.items() if k != "fid"})
+    first = {"feature_id": "a", "tier": "Tier_1", "event_ts": -5, "resolution_m": 0.1, "quality": ' "É́" ', "centroid": "[1.5, 2.0]"}
+    assert all(p == first for p in found["a"]) and all(p == {"feature_id": "b", "event_ts": 7} for p in found["b"])
