@@ -5,8 +5,8 @@ of their first shingles, which tells whom a document may resemble.  To test a pa
 order is cut into fragments: overlaps are counted fragment by fragment and summed per pair.
 
 Only the connected groups are wanted, so a pair is not tested once its documents are known
-to be connected.  In a few rounds each document is tested against one other, the likeliest
-original of those it resembles.  This joins large groups of copies without listing their
+to be connected.  First each document is tested against one other, the likeliest original
+of those it resembles.  This joins large groups of copies without listing their
 pairs.  The last round tests every pair that is still apart and shares enough of its first
 shingles to be similar.  So no link is lost.
 """
@@ -27,7 +27,7 @@ WIDTH = 5
 PERCENT = 80
 SHARED = 6  # so many of their first shingles similar sets have in common, if they have as many
 FRAGMENTS = 4
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 COUNTERS = 1 << 20  # shingle frequencies are counted by the first 20 bits of the hash
 SLICE = 1 << 12
 FILTER_BITS = 1 << 23
