@@ -30,6 +30,7 @@ LABELLED_BLOCKS = [
     (1.0, 0.0, 3, 0.0, 45, 0.1, 80, 0.0, 1), (0.8, 0.0, 1, 0.0, 80, 0.0, 2, 0.0, 1), (1.0, 0.0, 2, 0.0, 1, 0.0, 8, 0.5, 1),
     (1.0, 0.0, 1, 0.0, 5, 1.0, 0, 0.0, 1), (1.0, 0.0, 12, 0.9, 40, 0.0, 50, 0.0, 1), (0.6, 0.0, 2, 1.0, 90, 0.0, 70, 0.0, 1),
     (1.0, 0.0, 400, 0.0, 7, 0.0, 12, 0.0, 1), (1.0, 0.0, 30, 0.0, 0, 0.0, 0, 0.0, 1), (0.6, 0.0, 5, 0.0, 3, 1.0, 12, 0.0, 1),
+    (1.0, 0.0, 2, 0.0, 60, 0.0, 4, 1.0, 1), (0.8, 0.0, 1, 0.0, 9, 0.0, 3, 1.0, 1), (0.6, 0.0, 2, 0.0, 3, 1.0, 5, 1.0, 1),
     # In elements that never hold the article.
     (0.0, 2.0, 5, 1.0, 0, 0.0, 1, 1.0, 0), (-1.0, 2.0, 1, 1.0, 5, 1.0, 1, 1.0, 0), (-1.0, 2.0, 14, 0.0, 1, 1.0, 9, 0.0, 0),
     (1.0, 2.0, 120, 0.0, 60, 0.0, 10, 0.0, 0), (0.0, 2.0, 40, 0.1, 12, 0.0, 90, 0.0, 0), (-1.0, 2.0, 12, 0.1, 70, 0.0, 0, 0.0, 0),
@@ -53,13 +54,17 @@ LABELLED_BLOCKS = [
     (0.0, 0.0, 4, 0.0, 70, 0.0, 35, 0.1, 1), (0.0, 0.0, 90, 0.2, 0, 0.0, 0, 0.0, 1), (0.0, 0.0, 16, 0.1, 25, 0.0, 20, 0.0, 1),
     (0.0, 0.0, 4, 1.0, 0, 0.0, 3, 1.0, 0), (-0.1, 0.0, 3, 1.0, 4, 1.0, 5, 0.0, 0), (0.0, 0.0, 2, 0.0, 3, 1.0, 4, 1.0, 0),
     (0.0, 0.0, 25, 0.9, 3, 1.0, 60, 0.0, 0), (0.1, 0.0, 40, 0.8, 60, 0.0, 4, 0.7, 0), (0.0, 0.0, 5, 0.8, 70, 0.0, 2, 1.0, 0),
-    (0.0, 0.0, 6, 0.0, 2, 1.0, 3, 0.0, 0), (-0.1, 0.0, 4, 0.0, 6, 0.0, 0, 0.0, 0), (0.1, 0.0, 8, 0.2, 4, 1.0, 5, 0.5, 0),
+    (0.0, 0.0, 6, 0.0, 2, 1.0, 3, 0.0, 1), (-0.1, 0.0, 4, 0.0, 6, 0.0, 0, 0.0, 1), (0.1, 0.0, 8, 0.2, 4, 1.0, 5, 0.5, 0),
+    (0.0, 0.0, 60, 0.0, 2, 0.0, 4, 1.0, 1), (0.0, 0.0, 90, 0.1, 60, 0.0, 3, 1.0, 1), (0.0, 0.0, 45, 0.0, 3, 1.0, 5, 1.0, 1),
+    (0.0, 0.0, 12, 0.0, 60, 0.0, 4, 1.0, 1), (0.1, 0.0, 25, 0.1, 30, 0.0, 3, 1.0, 1), (0.0, 0.0, 8, 0.0, 0, 0.0, 4, 1.0, 1),
+    (0.0, 0.0, 2, 0.0, 0, 0.0, 60, 0.0, 1), (0.0, 0.0, 1, 0.0, 60, 0.0, 50, 0.0, 1), (-0.1, 0.0, 2, 0.0, 60, 0.0, 0, 0.0, 1),
+    (0.0, 0.0, 3, 0.0, 0, 0.0, 6, 0.0, 1), (0.0, 0.0, 6, 0.0, 3, 0.0, 0, 0.0, 1), (0.0, 0.0, 5, 0.0, 0, 0.0, 0, 0.0, 1),
 ]
 
 # Elements whose content is never text of the page.
 SKIPPED = "script|style|title|noscript|template|textarea|select|option|iframe|svg|math|object|audio|video|canvas"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
@@ -82,16 +87,27 @@ APART_WORDS = {
     "newsletter", "subscribe", "subscription", "related", "recommended", "share", "sharing", "social", "widget", "toolbar",
     "pagination", "pager", "contentinfo", "complementary", "search", "dialog", "alert", "skip", "login", "signup",
 }
+# Names that consist of these words alone are those of a sidebar or of reader comments, however long.
+BESIDE_WORDS = {"sidebar", "comment", "comments", "disqus", "respond", "replies"}
+PLACE_WORDS = {
+    "", "area", "block", "body", "box", "content", "div", "inner", "left", "list", "main", "page", "post", "primary", "reader",
+    "right", "secondary", "section", "text", "thread", "user", "wrapper",
+}
+LINK_TAG = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 
 
-def named_apart(tag: str, attributes: str) -> bool:
-    """Whether the element looks like one beside the article; some pages wrap all their text in one."""
+def named_apart(tag: str, attributes: str) -> int:
+    """2 if the element is named as a sidebar or reader comments, 1 if it looks like another part
+    beside the article, else 0; some pages wrap all their text in such an element."""
     if tag == "form":
-        return True
+        return 1
     if "=" not in attributes or tag in ("html", "body", "main"):
-        return False
-    words = " ".join(filter(None, (x for m in NAMED.finditer(attributes) for x in m.groups())))
-    return not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", words).lower()))
+        return 0
+    names = " ".join(filter(None, (x for m in NAMED.finditer(attributes) for x in m.groups()))).split()
+    words = [set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) for name in names]
+    if any(w & BESIDE_WORDS and w <= BESIDE_WORDS | PLACE_WORDS for w in words):
+        return 2
+    return int(any(w & APART_WORDS for w in words))
 
 
 def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
@@ -100,15 +116,19 @@ def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
     ``marked`` is above 0 inside an article that the page marks and below 0 beside it.  It is
     the nearer to 0 the more of the page's text stands beside the marked articles.  ``apart``
     is 2 in elements that never hold the article.  In a part that is only named like one it is
-    1 or less, the nearer to 0 the more of the page's text that part holds.  Character
-    references are decoded and each run of white space is one space.
+    1 or less, the nearer to 0 the more of the page's text that part holds.  A sidebar or
+    comment section counts as never holding the article if the page's text or its main heading
+    stands elsewhere.  Character references are decoded and each run of white space is one space.
     """
     found: list[tuple[int, bool, str, int]] = []
     # Part 0 is the page, part 1 all elements that never hold the article; others have a name.
     around = [0, 0]
+    beside: set[int] = set()
+    titled: set[int] = set()
     stack: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     linked = at = links = 0
+    link_ends = False
 
     def end_block() -> None:
         nonlocal linked
@@ -131,7 +151,9 @@ def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
             continue
         closing, tag = token[2], token[3].lower()
         if tag == "a":
-            links = 0 if closing else 1
+            links = 0 if closing or "href" not in token[4].lower() else 1
+            # Blocks inside a link belong to it only if the link is closed at all.
+            link_ends = bool(links and (after := LINK_TAG.search(html, at)) and after[1])
         if tag == "br":
             pieces.append(" ")
         if tag in VOID - {"hr"}:
@@ -148,7 +170,7 @@ def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
         if plain and not named:
             continue
         end_block()
-        links = links if plain else 0
+        links = links if plain or link_ends else 0
         if tag == "hr":
             continue
         if stack and stack[-1][0] in SELF_CLOSING and (stack[-1][0] == tag or stack[-1][0] == "p"):
@@ -159,16 +181,23 @@ def text_blocks(html: str) -> list[tuple[float, float, str, float]]:
         elif named and part != 1:
             around.append(part)
             part = len(around) - 1
+            if named == 2:
+                beside.add(part)
+        if tag == "h1" and part != 1:
+            titled.add(part)
         stack.append((tag, part, inside or tag in ("article", "main") and part != 1))
     add(html[at:])
     end_block()
-    return weigh(found, around)
+    return weigh(found, around, beside, titled)
 
 
-def weigh(found: list[tuple[int, bool, str, int]], around: list[int]) -> list[tuple[float, float, str, float]]:
+def weigh(
+    found: list[tuple[int, bool, str, int]], around: list[int], beside_parts: set[int], titled: set[int]
+) -> list[tuple[float, float, str, float]]:
     """``text_blocks`` from each block's part, whether an article holds it, text and linked words.
 
-    ``around`` has for each part the one that holds it.
+    ``around`` has for each part the one that holds it, ``beside_parts`` those named as sidebars
+    or comments, ``titled`` those with a main heading.
     """
     sizes = [len(text.split()) for _, _, text, _ in found]
     held = [0] * len(around)
@@ -179,6 +208,14 @@ def weigh(found: list[tuple[int, bool, str, int]], around: list[int]) -> list[tu
         held[around[part]] += held[part]
     apart = [1 - words / (held[0] + DOUBT_WORDS) for words in held]
     apart[:2] = 0.0, 2.0
+    holds_title = set(titled)
+    for part in range(len(around) - 1, 1, -1):
+        if part in holds_title:
+            holds_title.add(around[part])
+    for part in range(2, len(around)):
+        elsewhere = titled or held[0] - held[part] >= DOUBT_WORDS
+        if apart[around[part]] == 2 or part in beside_parts and part not in holds_title and elsewhere:
+            apart[part] = 2.0
     inside = beside = 0
     any_marked = False
     for (part, marked, _, linked), size in zip(found, sizes, strict=True):
@@ -194,8 +231,10 @@ def weigh(found: list[tuple[int, bool, str, int]], around: list[int]) -> list[tu
 
 
 def features(blocks: list[tuple[float, float, str, float]]) -> list[tuple]:
-    sizes = [(0, 0.0), *((len(text.split()), density) for _, _, text, density in blocks), (0, 0.0)]
-    return [(*b[:2], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+    """Each block's numbers for the tree; neighbours that never hold the article count as none."""
+    sizes = [(len(text.split()), density) for _, _, text, density in blocks]
+    near = [(0, 0.0), *((0, 0.0) if b[1] == 2 else size for b, size in zip(blocks, sizes, strict=True)), (0, 0.0)]
+    return [(*b[:2], *sizes[i], *near[i], *near[i + 2]) for i, b in enumerate(blocks)]
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | bool:

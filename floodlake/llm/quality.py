@@ -36,7 +36,7 @@ REPEATED = re.compile(rb"(.)\1+", re.S)
 def shape(word: str) -> str:
     """The kinds of the word's characters, each run once: ``Word!!`` gives ``Aa!``."""
     kinds = word.encode("utf-8", "replace").translate(KINDS, OTHER_LETTERS)
-    return REPEATED.sub(rb"\1", kinds)[:12].decode("ascii")
+    return REPEATED.sub(rb"\1", kinds).decode("ascii")
 
 
 def index_vector(unit: str) -> np.ndarray:

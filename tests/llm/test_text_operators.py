@@ -217,6 +217,27 @@ def test_main_text_despite_misleading_tags_and_names():
     assert extraction.main_text(widgets + end, tree) == "\n\n".join([long] * 12)
 
 
+def test_main_text_keeps_all_but_what_stands_beside_it():
+    # All pages here are made up for the test.
+    tree = extraction.train()
+    text, long = prose(7, 60), prose(8, 90)
+    pages = {
+        f"<h1>One two</h1><video-player></video-player><title-bar>x</title-bar><p>{text}</p>": ["One two", "x", text],
+        f'<article><h1>One two</h1><p>{text}</p><div id="comments">' + f"<p>{long}</p>" * 5 + "</div></article>": ["One two", text],
+        f'<article><h1>One two</h1><p>{text}</p></article><div class="comment-list"><p>{long}</p></div>': ["One two", text],
+        f'<div class="left-sidebar"><p>{long}</p></div><h1>One two</h1><p>{text}</p>': ["One two", text],
+        f'<article class="post comments-open"><h1>One two</h1><p>{text}</p></article>': ["One two", text],
+        f'<div class="comments"><h1>One two</h1><p>{text}</p></div>': ["One two", text],
+        f"<h1>One two</h1><p>{text}</p>" + "<div><a href=/x><h3>Another story to read</h3></a></div>" * 3: ["One two", text],
+        f"<a href=/x>Home<div><h1>One two</h1><p>{text}</p></div>": ["One two", text],
+        "<nav><a href=/>Home</a></nav><h1>One two</h1><p>Closed today.</p><footer><a href=/>End</a></footer>": ["One two", "Closed today."],
+        "<p>Closed today.</p>": ["Closed today."],
+        f"<article><p>{text}</p><h2>See also</h2><p><a href=/x>Another story to read</a></p></article>": [text, "See also", "Another story to read"],
+    }
+    for page, blocks in pages.items():
+        assert extraction.main_text(page, tree) == "\n\n".join(blocks), page
+
+
 def test_surrogates_keep_kind_form_and_identity(spark):
     first = "Mrs. Anna Miller, jo.22@mail3.example.com, +1 (202) 555-0143, 4111 1111 1111 1111, 10.20.30.40"
     texts = [first, "again jo.22@mail3.example.com and password=abcdef123456", "no 1.2.3 data, 12345 only", *ODD]
