@@ -58,6 +58,7 @@ LABELLED_BLOCKS = [
     (0.0, 0.0, 60, 0.0, 2, 0.0, 4, 1.0, 1), (0.0, 0.0, 90, 0.1, 60, 0.0, 3, 1.0, 1), (0.0, 0.0, 45, 0.0, 3, 1.0, 5, 1.0, 1),
     (0.0, 0.0, 12, 0.0, 60, 0.0, 4, 1.0, 1), (0.1, 0.0, 25, 0.1, 30, 0.0, 3, 1.0, 1), (0.0, 0.0, 8, 0.0, 0, 0.0, 4, 1.0, 1),
     (0.0, 0.0, 2, 0.0, 0, 0.0, 60, 0.0, 1), (0.0, 0.0, 1, 0.0, 60, 0.0, 50, 0.0, 1), (-0.1, 0.0, 2, 0.0, 60, 0.0, 0, 0.0, 1),
+    (0.0, 0.0, 2, 0.0, 1, 1.0, 60, 0.0, 1), (-0.1, 0.0, 1, 0.0, 3, 1.0, 40, 0.1, 1), (0.0, 0.0, 3, 0.0, 4, 1.0, 9, 0.0, 1),
     (0.0, 0.0, 3, 0.0, 0, 0.0, 6, 0.0, 1), (0.0, 0.0, 6, 0.0, 3, 0.0, 0, 0.0, 1), (0.0, 0.0, 5, 0.0, 0, 0.0, 0, 0.0, 1),
 ]
 
