@@ -273,6 +273,34 @@ def test_surrogates_cover_whole_names_and_later_mentions(spark):
     assert re.fullmatch(rf"Mr [A-Z]\. [A-Z]\. ({word})'s son, \1 junior", got[5].text)
 
 
+def test_surrogates_of_numbers_addresses_and_untitled_people(spark):
+    # All people, numbers and addresses here are made up for the test.
+    texts = [
+        "Call 202-555-0143 or 202.555.0144.", "Number 123-45-6789 on file.", "Card 3782 822463 10005 or 378282246310005.",
+        "Pay to DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432.", "From 2001:db8:0:1:2:3:4:5 to fe80::1.",
+        "Yesterday Barbara Miller met Robert O'Brien; Miller left.", "Mrs Wilhelmina Carter, Mrs Ruth Carter and Mr Bruno Carter: Ruth smiled.",
+    ]
+    kept = [
+        "Our Sr. Vice President spoke. The Vice President and the President left.", "I drink Dr Pepper.", "Use version 1.2.3.4 or v1.2.3.4.",
+        "std::vector and a::b at 12:30:45", "Victoria Station, 2020-10-12, 1-2-3", "Anna came.", "Part AB12 is out of stock",
+    ]
+    got = by_id(surrogates.replace_personal_data(docs(spark, texts + kept), "key"))
+    new = [got[i].text for i in range(len(texts))]
+    assert [got[len(texts) + i].text for i in range(len(kept))] == kept
+    assert all(got[i].distinct for i in range(len(texts)))
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3}\.\d{3}\.\d{4}\.", new[0]) and "0143" not in new[0] and "0144" not in new[0]
+    assert re.fullmatch(r"Number \d{3}-\d\d-\d{4} on file\.", new[1]) and "6789" not in new[1]
+    assert re.fullmatch(r"Card 37\d\d \d{6} \d{5} or 37\d{13}\.", new[2]) and "822463" not in new[2]
+    accounts = re.fullmatch(r"Pay to (DE\d\d(?: \d{4}){4} \d\d) or (GB\d\d[A-Z]{4}\d{14})\.", new[3]).groups()
+    for account in (a.replace(" ", "") for a in accounts):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert re.fullmatch(r"From [\da-f:]{20} to [a-f]{2}\d\d::\d\.", new[4]) and "2001:db8" not in new[4]
+    woman, family, man = re.fullmatch(r"Yesterday (\w+) (\w+) met (\w+) [A-Z]'[A-Z][a-z]{4}; \2 left\.", new[5]).groups()
+    assert woman in surrogates.GIVEN_NAMES["female", "latin"] and man in surrogates.GIVEN_NAMES["male", "latin"] and family != "Miller"
+    first, ruth, bruno = re.fullmatch(r"Mrs (\w+) (?:\w+), Mrs (\w+) \w+ and Mr (\w+) \w+: \2 smiled\.", new[6]).groups()
+    assert first.endswith("a") and ruth.endswith("e") and bruno.endswith("o") and not {first, ruth, bruno} & {"Wilhelmina", "Ruth", "Bruno"}
+
+
 def test_surrogates_of_different_values_differ(spark):
     rows = spark.range(20_000).selectExpr("concat('10.0.', id div 256, '.', id % 256) AS v").union(
         spark.range(20_000).selectExpr("concat('+1 (202) 555-', lpad(id % 10000, 4, '0')) AS v").distinct()
