@@ -160,14 +160,12 @@ def check_digit(digits: Column) -> Column:
 
 
 def card_surrogate(value: Column, key: str) -> Column:
-    """Another card number of the same brand; it passes the Luhn check if ``value`` does."""
+    """Another valid card number of the same brand; a number that fails the Luhn check is no card and stays."""
     brand = F.when(value.startswith("3"), 2).otherwise(1)
     body = F.substr(value, brand + 1, F.length(value) - brand - 1)
     first, last = F.substr(value, F.lit(1), brand), F.right(value, F.lit(1)).cast("int")
-    off = last - check_digit(F.concat(first, body)) + 10
-    return let(
-        F.concat(first, ciphered(body, key)), lambda new: F.concat(new, ((check_digit(new) + off) % 10).cast("string"))
-    )
+    new = let(F.concat(first, ciphered(body, key)), lambda new: F.concat(new, check_digit(new).cast("string")))
+    return F.when(last == check_digit(F.concat(first, body)), new).otherwise(value)
 
 
 def ip_surrogate(value: Column, key: str) -> Column:
@@ -192,17 +190,11 @@ def account_remainder(account: Column) -> Column:
 
 
 def account_surrogate(value: Column, key: str) -> Column:
-    """Another account number of the same country, with valid check digits if ``value`` has them."""
-    country, checks = F.substr(value, F.lit(1), F.lit(2)), F.substr(value, F.lit(3), F.lit(2))
-    valid = account_remainder(value) == 1
-    return let(
-        ciphered(F.substr(value, F.lit(5), F.length(value)), key),
-        lambda new: F.concat(
-            country,
-            F.when(valid, F.lpad((98 - account_remainder(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0")).otherwise(checks),
-            new,
-        ),
-    )
+    """Another valid account number of the same country; text with wrong check digits is none and stays."""
+    country = F.substr(value, F.lit(1), F.lit(2))
+    checks = lambda rest: F.lpad((98 - account_remainder(F.concat(country, F.lit("00"), rest))).cast("string"), 2, "0")
+    new = let(ciphered(F.substr(value, F.lit(5), F.length(value)), key), lambda rest: F.concat(country, checks(rest), rest))
+    return F.when(account_remainder(value) == 1, new).otherwise(value)
 
 
 def titled_given_names(text: Column, gender: str) -> Column:
@@ -307,12 +299,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     replaced = gendered_names.select("id", "text", "pattern", "found", new.alias("new"))
     between = F.split("text", F.col("pattern"), -1)
     whole = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    # Numbers with wrong check digits stay as they are and do not count.
+    pairs = F.filter(F.arrays_zip("found", "new"), lambda p: p["found"] != p["new"])
+    old_values, new_values = (F.array_distinct(pairs[name]) for name in ("found", "new"))
     return replaced.select(
         F.col("id").alias(id_col),
         F.when(F.size("found") > 0, whole).otherwise(F.col("text")).alias("text"),
-        F.size("found").cast("long").alias("n_entities"),
-        F.size(F.array_distinct("found")).cast("long").alias("n_values"),
-        (F.size(F.array_distinct("found")) == F.size(F.array_distinct("new"))).alias("distinct"),
+        F.size(pairs).cast("long").alias("n_entities"),
+        F.size(old_values).cast("long").alias("n_values"),
+        (F.size(old_values) == F.size(new_values)).alias("distinct"),
     )
 
 

@@ -283,6 +283,7 @@ def test_surrogates_of_numbers_addresses_and_untitled_people(spark):
     kept = [
         "Our Sr. Vice President spoke. The Vice President and the President left.", "I drink Dr Pepper.", "Use version 1.2.3.4 or v1.2.3.4.",
         "std::vector and a::b at 12:30:45", "Victoria Station, 2020-10-12, 1-2-3", "Anna came.", "Part AB12 is out of stock",
+        "Order 4111111111111112, part AB12 CDEF 3456 GHIJ",
     ]
     got = by_id(surrogates.replace_personal_data(docs(spark, texts + kept), "key"))
     new = [got[i].text for i in range(len(texts))]
