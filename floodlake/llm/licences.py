@@ -42,7 +42,18 @@ NOTICE_PHRASES = {
     "cc by nd": "cc-by-nd",
     "cc by nc sa": "cc-by-nc-sa",
     "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
     "all rights reserved": "all-rights-reserved",
+    # First words of licence texts that do not name themselves.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
 TAG = "spdx license identifier"
@@ -52,7 +63,7 @@ TAG_VALUE = re.compile(r"(?i)spdx-license-identifier:[ \t]*([A-Za-z0-9.+() \t-]+
 # matching prefix counts.  Licences outside the table get UNKNOWN_FREEDOM.
 FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "cc-by": 0.9,
-    "cc-by-sa": 0.6, "mpl": 0.7, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2,
+    "cc-by-sa": 0.6, "mpl": 0.7, "epl": 0.7, "bsl": 1.0, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2,
     "cc-by-nc": 0.2, "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.1

@@ -23,6 +23,8 @@ from floodlake.session import prepare, read_table
 MARKER = "▁"  # stands for a space in the vocabulary's pieces
 BYTE_PENALTY = 10.0
 CACHED_CHUNKS = 250_000
+# Chunks above this many bytes are cut before the search, found in blocks of PART_BYTES.
+LONG_CHUNK, PART_BYTES = 256, 1 << 16
 BLOCK_BYTES = 60_000
 
 
@@ -153,6 +155,22 @@ def best_splits(vocabulary: Vocabulary, chunks: list[bytes]) -> tuple[np.ndarray
     return found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(chunks))
 
 
+def exact_parts(vocabulary: Vocabulary, chunk: bytes) -> list[bytes]:
+    """The chunk cut wherever no piece reaches across, so that its best split is that of its parts.
+
+    Texts without spaces are single chunks of any length; this keeps the search short.
+    """
+    text, reach = np.frombuffer(chunk, np.uint8), []
+    for start in range(0, len(text), PART_BYTES):
+        # Pieces that start in this block end at most one piece's length behind it.
+        ids, _ = matches(vocabulary, text[start : start + PART_BYTES + vocabulary.longest])
+        longest = vocabulary.longest - np.argmax(ids[:PART_BYTES, ::-1] >= 0, axis=1)
+        reach.append(start + np.arange(len(longest)) + longest)
+    ends = np.maximum.accumulate(np.concatenate(reach))
+    cuts = np.flatnonzero(ends == np.arange(1, len(text) + 1)) + 1
+    return [chunk[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
+
+
 CHUNK = re.compile(rb"\n| *[^ \n]+| +")
 
 
@@ -177,7 +195,9 @@ class Encoder:
         if len(self.known) > CACHED_CHUNKS:
             self.forget()
         # Texts start with one space of their own, as in training.
-        parts = [CHUNK.findall(b" " + t) if t else [] for t in texts]
+        chunks = ((CHUNK.findall(b" " + t) if t else []) for t in texts)
+        whole = lambda c: [c] if len(c) <= LONG_CHUNK else exact_parts(self.vocabulary, c)
+        parts = [[part for c in found for part in whole(c)] for found in chunks]
         self.learn(sorted({c for p in parts for c in p if c not in self.known}, key=len))
         numbers = np.fromiter((self.known[c] for p in parts for c in p), np.int64)
         sizes = self.starts[numbers + 1] - self.starts[numbers]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from floodlake.session import read_table
+from floodlake.session import cut_lineage, read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -109,11 +109,26 @@ def ablations(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
     )
 
 
+def with_ablations(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
+    """The ledger with ``only_failure``, the one rule of the policy that drops a text, if it is one,
+    and ``kept_without_rule``, how many texts the policy would keep more without that rule."""
+    bits = F.col("failures").bitwiseAND(F.lit(mask(POLICIES[version])))
+    only = F.coalesce(*[F.when(bits == mask([r]), F.lit(r)) for r in POLICIES[version]])
+    # One row for each rule.
+    report = F.broadcast(ablations(ledger, version).select(F.col("rule").alias("only_failure"), "kept_without_rule"))
+    return ledger.withColumn("only_failure", only).join(report, "only_failure", "left")
+
+
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rule ledger of every document, with the base rules' verdict and the latest policy's."""
-    ledger = apply_policy(rule_ledger(read_table(spark, sf_dir, "documents")))
+    """The rule ledger of every document, with the base rules' verdict, the latest policy's and its ablations.
+
+    The ledger is written once; policies and ablations only read its bits.
+    """
+    stored = cut_lineage(rule_ledger(read_table(spark, sf_dir, "documents")), "rules")
+    ledger = with_ablations(apply_policy(stored))
     base = F.col("failures").bitwiseAND(F.lit(mask(POLICIES[1]))) != 0
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), (~base & F.col("kept")).alias("kept"), "failures",
+        "only_failure", "kept_without_rule",
     )

@@ -40,6 +40,8 @@ def test_licence_notices_tags_and_expressions(spark):
         "// SPDX-License-Identifier: MIT OR (GPL-2.0-only WITH Classpath-exception-2.0) then prose",
         "committed to mit licenses and xcc by",
         "Free under CC BY-NC 4.0.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of it",
+        "Redistribution and use in source and binary forms, with or without modification",
         *ODD,
     ]
     got = by_id(licences.scan_licences(docs(spark, texts)))
@@ -49,6 +51,7 @@ def test_licence_notices_tags_and_expressions(spark):
     assert got[1].labels == "gpl-2.0-only,mit" and got[1].base_labels == "" and got[1].score == 1.0
     assert (got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, None, "", 0.0)
     assert got[3].labels == "cc-by,cc-by-nc" and got[3].score == 0.2
+    assert [(got[i].labels, got[i].base_labels, got[i].score) for i in (4, 5)] == [("mit", "", 1.0), ("bsd", "", 1.0)]
 
 
 def test_licence_expressions():
@@ -89,6 +92,20 @@ def test_pieces_give_every_text_back_and_the_best_score(spark):
         assert score == pytest.approx(best[-1], abs=1e-3)
 
 
+def test_long_texts_without_spaces_are_cut_where_no_piece_reaches_across():
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(5)
+    text = "".join(rng.choice(list("日本語の文章は空白なしで書く猫犬鳥ab"), 600)).encode()
+    for chunk in (text, b"x" * 700, b" " + text):
+        parts = pieces.exact_parts(vocabulary, chunk)
+        assert b"".join(parts) == chunk
+        whole, _ = pieces.best_splits(vocabulary, [chunk])
+        cut = np.concatenate([pieces.best_splits(vocabulary, [part])[0] for part in parts])
+        score = lambda ids: sum(vocabulary.byte_score if i in vocabulary.byte_ids else vocabulary.scores[i] for i in ids)
+        assert score(cut) == pytest.approx(score(whole), rel=1e-5)
+    assert len(pieces.exact_parts(vocabulary, text)) > 100
+
+
 def test_documents_are_encoded_and_decoded(spark, scratch_dir):
     texts = ["The quick  brown fox\n\n jumps.", "Größe 日本語 🙂 ▁marker", *ODD]
     docs(spark, texts).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
@@ -333,6 +350,9 @@ def test_rule_measurements_against_plain_counts(spark):
         bit, all_bits = rules.mask([name]), rules.mask(rules.POLICIES[1])
         assert report[name].failed == sum(f & bit > 0 for f in failed.values())
         assert report[name].kept_without_rule == sum(f & all_bits == bit for f in failed.values())
+    for i, r in by_id(rules.with_ablations(ledger, 1)).items():
+        only = next((n for n in rules.POLICIES[1] if failed[i] & all_bits == rules.mask([n])), None)
+        assert (r.only_failure, r.kept_without_rule) == (only, report[only].kept_without_rule if only else None)
 
 
 def test_archives_read_back(spark, scratch_dir):
