@@ -13,7 +13,7 @@ def connected(links: DataFrame) -> DataFrame:
     Each round points every id to the smallest one near it and links those to each other,
     so paths get shorter by half or more (alternating large and small stars).
     """
-    edges, before = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -22,7 +22,10 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(nearest, "u")
         stars = small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
         edges = cut_lineage(stars.where("u != v").distinct(), "stars")
-        after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if after == before:
+        # Done when each id has one smaller id, which has none itself.
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+            edges.select(F.col("v").alias("id"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+        )
+        places = ends.groupBy("id").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        if places.where(F.col("below") + F.col("above") > 1).agg(F.count(F.lit(1))).first()[0] == 0:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        before = after
