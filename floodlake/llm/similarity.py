@@ -277,19 +277,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = cut_lineage(shared.join(weights, "id"), "shared")
     parts = cut_lineage(segments(texts, weights, levels, fragment_bounds(counts, levels, FRAGMENTS)), "segments")
 
-    links = tested = components = None
+    tested = components = None
 
     def test(pairs: DataFrame) -> None:
         """Test pairs (a, b, na, nb) that no earlier round has tested, and join what is linked."""
-        nonlocal links, tested, components
+        nonlocal tested, components
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
         new = cut_lineage(linked(pairs, parts), "links")
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         if components is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            components = connected(links)
+            # Earlier components stand for their links.
+            known = components and components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            components = connected(new.unionByName(known) if known else new)
 
     def placed(rows: DataFrame) -> DataFrame:
         if components is None:
