@@ -274,8 +274,10 @@ def classify(tree: tuple | bool, row: tuple) -> bool:
 
 
 def main_text(html: str, tree: tuple | bool) -> str:
+    """The page's article blocks; a page with nothing but signs has none."""
     blocks = text_blocks(html)
-    return "\n\n".join(b[2] for b, row in zip(blocks, features(blocks), strict=True) if classify(tree, row))
+    text = "\n\n".join(b[2] for b, row in zip(blocks, features(blocks), strict=True) if classify(tree, row))
+    return text if any(c.isalnum() for c in text) else ""
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
