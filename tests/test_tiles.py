@@ -9,6 +9,7 @@ import numpy as np
 
 from floodlake.functions import tiles as TL
 from floodlake.operators import tiles as TI
+from floodlake.sources.files import Folder
 
 
 def ring(lon, lat, r, n=40, seed=0):
@@ -100,3 +101,46 @@ def test_tiles_carry_requested_fields(spark, scratch_dir):
         found.setdefault(properties["feature_id"], []).append({k: v for k, v in properties.items() if k != "fid"})
     first = {"feature_id": "a", "tier": "Tier_1", "event_ts": -5, "resolution_m": 0.1, "quality": ' "É́" ', "centroid": "[1.5, 2.0]"}
     assert all(p == first for p in found["a"]) and all(p == {"feature_id": "b", "event_ts": 7} for p in found["b"])
+
+
+def test_many_shapes_give_the_tiles_of_each():
+    square = [[[[-95.0, 30.0], [-94.9, 30.0], [-94.9, 30.1], [-95.0, 30.1], [-95.0, 30.0]]]]
+    speck = [[[[-80.0, 40.0], [-79.9999, 40.0], [-80.0, 40.0001], [-80.0, 40.0]]]]
+    shapes = [square, [], speck, square + speck]
+    found = [set() for _ in shapes]
+    for z, shape, x, y in TL.cover_shapes(shapes, 3, 12):
+        rings = TL.projected_rings(shapes, z)
+        pieces = TL.encoded_tiles(rings, shape, x, y)
+        assert pieces == [TL.encoded_tiles([rings[s]], *(np.array([v]) for v in (0, a, b)))[0] for s, a, b in zip(shape, x, y, strict=True)]
+        for s, a, b in zip(shape.tolist(), x.tolist(), y.tolist(), strict=True):
+            found[s].add((z, a, b))
+    assert found == [set(TL.cover(parts, 3, 12)) for parts in shapes]
+
+
+def test_a_folder_is_made_once(scratch_dir):
+    class Counting:
+        def __init__(self, system):
+            self.system, self.made = system, []
+
+        def create_dir(self, path, recursive):
+            self.made.append(path)
+            self.system.create_dir(path, recursive=recursive)
+
+        def open_output_stream(self, path, compression):
+            return self.system.open_output_stream(path, compression=compression)
+
+    folder = Folder(scratch_dir)
+    folder.system = Counting(folder.system)
+    for name in ("3/1/1.pbf", "3/1/2.pbf", "3/2/1.pbf"):
+        folder.write(name, b"tile")
+    assert len(folder.system.made) == 2
+
+
+def test_shared_values_are_decoded_once(monkeypatch):
+    layer, decoded = TL.Layer("extents"), []
+    for fid in range(3):
+        layer.add(fid, b"", TL.encoded_properties({"tier": "Tier_1", "site": "Delta"}))
+    monkeypatch.setattr(TL, "_decoded_value", lambda value: decoded.append(value) or value[2:].decode())
+    (read,) = TL.decode_tile(layer.encoded())
+    assert [f["properties"] for f in read["features"]] == [{"tier": "Tier_1", "site": "Delta"}] * 3
+    assert len(decoded) == 2
