@@ -160,3 +160,19 @@ def test_albers_round_trip_in_spark_matches_python(spark):
         px, py = K.albers_forward_py(r.lon, r.lat)
         assert abs(px - r.x) < 1e-6 and abs(py - r.y) < 1e-6
         assert abs(r.lon2 - r.lon) < 1e-9 and abs(r.lat2 - r.lat) < 1e-9
+
+
+def test_a_folder_of_cells_gets_a_file_per_block(spark, scratch_dir):
+    """Rasters spread over many tasks are written as one file each, a large one as several."""
+    import os
+
+    side = rasters.BLOCK_CELLS
+    small = [(f"r{i % 5}", i, i, 1) for i in range(200)]
+    large = [("wide", i * side // 4, 0, 0) for i in range(12)]
+    cells = spark.createDataFrame(small + large, "raster_id string, px int, py int, value int").repartition(16)
+    out = os.path.join(scratch_dir, "cells")
+    rasters.write_folders(cells, "raster_id", "px", "py", out)
+    files = {d: sum(f.endswith(".parquet") for f in os.listdir(os.path.join(out, d))) for d in os.listdir(out) if "=" in d}
+    assert {d: n for d, n in files.items() if d != "raster_id=wide"} == {f"raster_id=r{i}": 1 for i in range(5)}
+    assert 1 <= files["raster_id=wide"] <= 3
+    assert sorted(map(tuple, spark.read.parquet(out).select("raster_id", "px", "py", "value").collect())) == sorted(small + large)
