@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from floodlake.functions.shape_arrays import shape_parts
 from floodlake.functions.spans import spans
 from floodlake.session import spread
 
@@ -18,7 +19,7 @@ def flooded_spans(floods: DataFrame, size: float = CELL_DEG) -> DataFrame:
 
     def cover(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, parts in enumerate(batch.column(1).to_pylist()):
+            for i, parts in enumerate(shape_parts(batch.column(1))):
                 row, first, last = spans(parts, 0.0, 0.0, size)
                 day = batch.column(0).take(pa.array([i] * len(row), pa.int32()))
                 # Rows are counted down from latitude 0, cells of the result up.
