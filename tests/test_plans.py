@@ -5,6 +5,7 @@ import os
 from floodlake.operators import catalog as C
 from floodlake.operators import presentation as P
 from floodlake.plans import catalog as cat
+from floodlake.plans import evaluation as ev
 from floodlake.plans import extents as ex
 from floodlake.plans import search as se
 from floodlake.session import read_table
@@ -57,3 +58,9 @@ def test_the_refreshed_catalog_reads_back_with_every_field(spark, data_dir):
     whole = C.publishable(cat.catalog(spark, root))
     assert manifest["notes"]["cutoff"] and records.count() > 0
     assert records.select(*whole.columns).exceptAll(whole).isEmpty() and whole.exceptAll(records.select(*whole.columns)).isEmpty()
+
+
+def test_aligned_cells_are_grouped_where_they_are(spark, data_dir):
+    aligned = ev.Evaluation(spark, os.path.join(data_dir, "sf0.001")).aligned()
+    by_target = aligned.groupBy("run_id", "tx", "ty").agg({"value": "max", "role": "min"})
+    assert plan(by_target).count("Exchange hashpartitioning") == plan(aligned).count("Exchange hashpartitioning")
