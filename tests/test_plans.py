@@ -1,8 +1,10 @@
 """Physical plan shapes: the catalog stays in the JVM and spatial joins are equi-joins."""
 
 import os
+import re
 
 from floodlake.operators import catalog as C
+from floodlake.operators import evaluation as E
 from floodlake.operators import presentation as P
 from floodlake.plans import catalog as cat
 from floodlake.plans import evaluation as ev
@@ -64,3 +66,13 @@ def test_aligned_cells_are_grouped_where_they_are(spark, data_dir):
     aligned = ev.Evaluation(spark, os.path.join(data_dir, "sf0.001")).aligned()
     by_target = aligned.groupBy("run_id", "tx", "ty").agg({"value": "max", "role": "min"})
     assert plan(by_target).count("Exchange hashpartitioning") == plan(aligned).count("Exchange hashpartitioning")
+
+
+def test_the_models_vote_moves_each_cell_once(spark, data_dir):
+    run = ev.Evaluation(spark, os.path.join(data_dir, "sf0.001"))
+    labels = run.labels()
+
+    def moves(df):
+        return len(re.findall(r"Exchange hashpartitioning\([^)]*\btx#", plan(df)))
+
+    assert moves(E.consensus(labels, run.grids_t)) == moves(labels) + 1
